@@ -8,8 +8,12 @@ tables, history, exports, loads, streams) write under the session's shared scrat
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.operators import quality
+from martflow.plans import staging
 from martflow.plans.gold import Warehouse
 from martflow.plans.reports import (
     approx_days_to_ship_percentiles,
@@ -76,3 +80,90 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact."""
     return Warehouse.from_folder(spark, folder).fct_orders
+
+
+# ---- quality and load bookkeeping ------------------------------------------------------------
+
+RAW_TABLES = ("raw_customers", "raw_orders", "raw_products")
+
+# When the freshness job looks at the feeds, unless the caller passes another time.
+FRESHNESS_NOW = dt.datetime(2025, 1, 16, 8, 0, 0)
+
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    wh = Warehouse.from_folder(spark, folder)
+    return {"raw_customers": wh.raw_customers, "raw_orders": wh.raw_orders,
+            "raw_products": wh.raw_products}
+
+
+def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows held by each raw table, copies and NULL rows included."""
+    return quality.row_counts(_raw(spark, folder))
+
+
+def load_high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw table's latest load time: the mark incremental builds filter on."""
+    return quality.high_water_marks(_raw(spark, folder))
+
+
+def source_freshness(spark: SparkSession, folder: str, now=FRESHNESS_NOW) -> DataFrame:
+    """How stale each raw feed is, and whether it passes, warns or errors."""
+    return quality.source_freshness(_raw(spark, folder), now)
+
+
+def validate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order fields that silver typing would reject or silently turn into NULL."""
+    return quality.validate_raw_orders(Warehouse.from_folder(spark, folder).raw_orders)
+
+
+def invalid_order_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw status values outside the accepted list, with their row counts."""
+    raw = Warehouse.from_folder(spark, folder).raw_orders
+    return quality.invalid_values(raw, "status", ["completed", "pending", "returned"])
+
+
+def bronze_duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids delivered more than once in raw customers (the bronze uniqueness test)."""
+    return quality.duplicate_keys(Warehouse.from_folder(spark, folder).raw_customers,
+                                  "customer_id")
+
+
+def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order ids held by more than one silver order row ('01001' and '1001')."""
+    return quality.duplicate_keys(Warehouse.from_folder(spark, folder).stg_orders, "order_id")
+
+
+def orphan_order_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders whose customer or product id has no silver customer or product."""
+    wh = Warehouse.from_folder(spark, folder)
+    return quality.orphan_references(wh.stg_orders, wh.stg_customers, wh.stg_products)
+
+
+def load_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded orders file: rows, distinct order ids and load time."""
+    return quality.load_file_summary(Warehouse.from_folder(spark, folder).raw_orders)
+
+
+def quality_report_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine declared checks on the bronze layer."""
+    wh = Warehouse.from_folder(spark, folder)
+    tables = {"raw_orders": staging.bronze_orders(wh.raw_orders),
+              "raw_customers": staging.bronze_customers(wh.raw_customers),
+              "raw_products": staging.bronze_products(wh.raw_products)}
+    return quality.quality_report(tables, quality.BRONZE_CHECKS)
+
+
+def quality_report_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 declared checks on the silver tables."""
+    wh = Warehouse.from_folder(spark, folder)
+    tables = {"stg_orders": wh.stg_orders, "stg_customers": wh.stg_customers,
+              "stg_products": wh.stg_products}
+    return quality.quality_report(tables, quality.SILVER_CHECKS)
+
+
+def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 declared checks on the calendar, dimensions and fact."""
+    wh = Warehouse.from_folder(spark, folder)
+    tables = {"dim_date": wh.dim_date, "dim_customers": wh.dim_customers,
+              "dim_products": wh.dim_products, "fct_orders": wh.fct_orders}
+    return quality.quality_report(tables, quality.GOLD_CHECKS)
