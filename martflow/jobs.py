@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.operators import quality
+from martflow.operators import history, incremental, quality
 from martflow.plans import staging
 from martflow.plans.gold import Warehouse
+from martflow.session import new_work_dir
+from martflow.sources import tables
 from martflow.plans.reports import (
     approx_days_to_ship_percentiles,
     approx_distinct_customers_by_month,
@@ -167,3 +170,80 @@ def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
     tables = {"dim_date": wh.dim_date, "dim_customers": wh.dim_customers,
               "dim_products": wh.dim_products, "fct_orders": wh.fct_orders}
     return quality.quality_report(tables, quality.GOLD_CHECKS)
+
+
+# ---- incremental silver and customer history -------------------------------------------------
+
+def _last_two_loads(raw: DataFrame) -> list:
+    """The latest two distinct load times (at most two values reach the driver)."""
+    rows = (raw.select("_ingested_at").filter(F.col("_ingested_at").isNotNull())
+            .distinct().orderBy(F.col("_ingested_at").desc()).limit(2).collect())
+    return [r[0] for r in rows]
+
+
+def replay_incremental(spark: SparkSession, raw: DataFrame, feed: str) -> DataFrame:
+    """Silver ``feed`` after one incremental run per load, ending with a real stored-table run.
+
+    The state after every load but the last is computed in one pass and stored as a table
+    version; the last load then goes through an actual incremental run against it (mark,
+    filter, dedup, typing, schema alignment, upsert, new version).
+    """
+    loads = _last_two_loads(raw)
+    root = new_work_dir(spark, f"silver-{feed}")
+    if len(loads) == 2:
+        tables.write_version(incremental.replay_state(raw, feed, until=loads[1]), root)
+    return incremental.run_incremental(spark, raw, feed, root)
+
+
+def incremental_stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders maintained by incremental runs over every raw load, upserting by order id."""
+    return replay_incremental(spark, Warehouse.from_folder(spark, folder).raw_orders, "orders")
+
+
+def incremental_stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers maintained by incremental runs over every raw load."""
+    return replay_incremental(spark, Warehouse.from_folder(spark, folder).raw_customers,
+                              "customers")
+
+
+def incremental_stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver products maintained by incremental runs over every raw load."""
+    return replay_incremental(spark, Warehouse.from_folder(spark, folder).raw_products,
+                              "products")
+
+
+def customer_history(spark: SparkSession, raw_customers: DataFrame) -> DataFrame:
+    """Customer history after one snapshot run per customer load, stored as a table version.
+
+    History up to the second-to-last load is computed in one pass; the last load then goes
+    through an actual snapshot run against it.
+    """
+    loads = _last_two_loads(raw_customers)
+    root = new_work_dir(spark, "snap-customers")
+    if not loads:
+        hist = history.empty_history(spark, staging.stg_customers(raw_customers).schema)
+    elif len(loads) == 1:
+        hist = history.replay_customer_history(raw_customers)
+    else:
+        before = raw_customers.filter(F.col("_ingested_at") <= F.lit(loads[1]))
+        stored = spark.read.parquet(
+            tables.write_version(history.replay_customer_history(before), root))
+        source = staging.stg_customers(
+            raw_customers.filter(F.col("_ingested_at") <= F.lit(loads[0])))
+        hist = history.scd2_snapshot(stored, source, loads[0])
+    return spark.read.parquet(tables.write_version(hist, root))
+
+
+def snapshot_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of segment, city, state and email, replaying every customer load."""
+    return customer_history(spark, Warehouse.from_folder(spark, folder).raw_customers)
+
+
+# The point in time the customer lookup reports, unless the caller passes another.
+AS_OF_TIME = dt.datetime(2024, 6, 30)
+
+
+def customers_as_of(spark: SparkSession, folder: str, t=AS_OF_TIME) -> DataFrame:
+    """Each customer's tracked attributes as they stood at time ``t``."""
+    raw = Warehouse.from_folder(spark, folder).raw_customers
+    return history.as_of(history.replay_customer_history(raw), t)
