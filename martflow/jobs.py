@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import history, incremental, quality
-from martflow.plans import staging
-from martflow.plans.gold import Warehouse
+from martflow.plans import build, staging
+from martflow.plans.gold import Warehouse, read_table
+from martflow.plans.reports import executive_weekly_report_table
 from martflow.session import new_work_dir
-from martflow.sources import tables
+from martflow.sources import files, tables
 from martflow.plans.reports import (
     approx_days_to_ship_percentiles,
     approx_distinct_customers_by_month,
@@ -247,3 +248,83 @@ def customers_as_of(spark: SparkSession, folder: str, t=AS_OF_TIME) -> DataFrame
     """Each customer's tracked attributes as they stood at time ``t``."""
     raw = Warehouse.from_folder(spark, folder).raw_customers
     return history.as_of(history.replay_customer_history(raw), t)
+
+
+# ---- loading, exports and the whole build ----------------------------------------------------
+
+# When the waiting landing files are loaded, unless the caller passes another time.
+LOAD_NOW = dt.datetime(2025, 1, 23, 6, 0, 0)
+# When the build runs, unless the caller passes another time.
+BUILD_NOW = dt.datetime(2025, 1, 15, 12, 0, 0)
+
+
+def load_feed_files(spark: SparkSession, folder: str, feed: str, now=LOAD_NOW) -> DataFrame:
+    """Load the waiting ``feed`` landing files into a raw table; return the rows appended."""
+    work = new_work_dir(spark, f"load-{feed}")
+    lines = read_table(spark, folder, "landing_lines")
+    return files.load_raw(spark, lines, feed, now, f"{work}/raw_{feed}", f"{work}/ledger")
+
+
+def load_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders rows from the waiting orders files, once per file name, bad files rejected."""
+    return load_feed_files(spark, folder, "orders")
+
+
+def load_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customers rows from the waiting customers files, once per file name."""
+    return load_feed_files(spark, folder, "customers")
+
+
+def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw products rows from the waiting products files, once per file name."""
+    return load_feed_files(spark, folder, "products")
+
+
+def daily_orders_increment(spark: SparkSession, folder: str, now=LOAD_NOW) -> DataFrame:
+    """The daily cycle: load waiting orders files into raw orders, then upsert them into silver."""
+    wh = Warehouse.from_folder(spark, folder)
+    work = new_work_dir(spark, "daily-orders")
+    silver_root = f"{work}/stg_orders"
+    tables.write_version(incremental.incremental_stage(wh.raw_orders, "orders", None),
+                         silver_root)
+    lines = read_table(spark, folder, "landing_lines")
+    files.load_raw(spark, lines, "orders", now, f"{work}/raw_orders", f"{work}/ledger")
+    raw = wh.raw_orders.unionByName(files.read_loads(spark, f"{work}/raw_orders"))
+    return incremental.run_incremental(spark, raw, "orders", silver_root)
+
+
+def _export(spark: SparkSession, df: DataFrame, name: str, as_of, sort_by=None) -> DataFrame:
+    root = new_work_dir(spark, "exports")
+    written = files.export_csv(df, root, name, as_of, sort_by=sort_by)
+    return files.read_export(spark, written, df.schema)
+
+
+def export_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the fact as dated gzip CSV sorted by order date; return this run's files read back."""
+    wh = Warehouse.from_folder(spark, folder)
+    return _export(spark, wh.fct_orders, "fct_orders", wh.as_of, sort_by="order_date")
+
+
+def export_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the customer dimension as dated gzip CSV; return this run's files read back."""
+    wh = Warehouse.from_folder(spark, folder)
+    return _export(spark, wh.dim_customers, "dim_customers", wh.as_of)
+
+
+def executive_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly executive figures, exported as dated gzip CSV; returns the report."""
+    report = executive_weekly_report_table(spark, folder)
+    root = new_work_dir(spark, "exports")
+    files.export_csv(report, root, "executive_weekly_report", Warehouse.from_folder(
+        spark, folder).as_of)
+    return report
+
+
+def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW,
+                      run_id: str = "run-0001") -> DataFrame:
+    """Run the whole build from the raw tables; return the audit rows of this run."""
+    wh = Warehouse.from_folder(spark, folder)
+    work = new_work_dir(spark, "warehouse")
+    ctx = build.RunContext(run_id=run_id, as_of=wh.as_of, now=now)
+    return build.run_build(spark, wh.raw_orders, wh.raw_customers, wh.raw_products,
+                           f"{work}/tables", f"{work}/exports", ctx)
