@@ -17,8 +17,10 @@ from martflow.operators import history, incremental, quality
 from martflow.plans import build, staging
 from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
+from martflow.schemas import raw_schema
 from martflow.session import new_work_dir
 from martflow.sources import files, tables
+from martflow.streaming import feeds
 from martflow.plans.reports import (
     approx_days_to_ship_percentiles,
     approx_distinct_customers_by_month,
@@ -328,3 +330,75 @@ def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW,
     ctx = build.RunContext(run_id=run_id, as_of=wh.as_of, now=now)
     return build.run_build(spark, wh.raw_orders, wh.raw_customers, wh.raw_products,
                            f"{work}/tables", f"{work}/exports", ctx)
+
+
+# ---- streaming ----------------------------------------------------------------------------------
+
+def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.read_stream(spark, folder, feeds.LANDING_SCHEMA, "landing_lines.parquet")
+
+
+def _raw_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return feeds.read_stream(spark, folder, raw_schema(feed), f"raw_{feed}.parquet")
+
+
+def stream_ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Stream the landing files of ``feed`` into a raw table; return the raw rows loaded.
+
+    The stream is started twice on the same checkpoint: the restart finds nothing new.
+    """
+    work = new_work_dir(spark, f"stream-ingest-{feed}")
+    for _ in range(2):
+        feeds.ingest_files(spark, _landing_stream(spark, folder), feed, f"{work}/raw",
+                           f"{work}/ledger", f"{work}/checkpoint")
+    out = files.read_loads(spark, f"{work}/raw")
+    if out is None:
+        return spark.createDataFrame([], raw_schema(feed))
+    return out.drop("batch")
+
+
+def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly arrived orders files appended to raw orders exactly once, across restarts."""
+    return stream_ingest(spark, folder, "orders")
+
+
+def stream_ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly arrived customers files appended to raw customers exactly once, across restarts."""
+    return stream_ingest(spark, folder, "customers")
+
+
+def stream_upsert(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Raw rows of ``feed`` read as a stream and upserted into silver per micro-batch."""
+    work = new_work_dir(spark, f"stream-upsert-{feed}")
+    for _ in range(2):
+        feeds.upsert_stream(spark, _raw_stream(spark, folder, feed), feed, f"{work}/silver",
+                            f"{work}/checkpoint")
+    return feeds.current_silver(spark, f"{work}/silver")
+
+
+def stream_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders maintained from a stream of raw orders."""
+    return stream_upsert(spark, folder, "orders")
+
+
+def stream_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers maintained from a stream of raw customers."""
+    return stream_upsert(spark, folder, "customers")
+
+
+def stream_revenue_by_order_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue and order counts kept current while raw orders stream in."""
+    work = new_work_dir(spark, "stream-daily-revenue")
+    for _ in range(2):
+        feeds.daily_revenue_stream(spark, _raw_stream(spark, folder, "orders"),
+                                   f"{work}/orders", f"{work}/daily", f"{work}/checkpoint")
+    return feeds.daily_revenue(spark, f"{work}/daily")
+
+
+def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: deliveries, files, redeliveries, data lines and last arrival of landing files."""
+    work = new_work_dir(spark, "stream-landing-monitor")
+    for _ in range(2):
+        feeds.monitor_landing(spark, _landing_stream(spark, folder), f"{work}/deliveries",
+                              f"{work}/checkpoint")
+    return feeds.landing_summary(spark, f"{work}/deliveries")

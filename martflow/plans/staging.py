@@ -23,7 +23,7 @@ from martflow.functions.columns import (
     title_case,
     trim_spaces,
 )
-from martflow.operators.dedup import latest_per_key
+from martflow.operators.dedup import latest_per_key, recency_order
 from martflow.schemas import LINEAGE, RAW_FIELDS
 
 STG_ORDERS_COLUMNS = [
@@ -62,8 +62,8 @@ def bronze_products(raw: DataFrame) -> DataFrame:
 
 # ---- typing of deduplicated rows ---------------------------------------------------------
 
-def type_orders(dedup: DataFrame) -> DataFrame:
-    """Type and clean raw order rows that are already one per key."""
+def type_orders(dedup: DataFrame, keep=()) -> DataFrame:
+    """Type and clean raw order rows that are already one per key (``keep``: extra columns kept)."""
     typed = dedup.select(
         strict_int("order_id").alias("order_id"),
         "customer_id",
@@ -78,14 +78,15 @@ def type_orders(dedup: DataFrame) -> DataFrame:
         "_ingested_at",
         "_source_file",
         surrogate_key("order_id").alias("order_sk"),
+        *keep,
     )
     return typed.withColumn(
         "net_amount", net_amount("unit_price", "discount", "quantity")
-    ).select(*STG_ORDERS_COLUMNS)
+    ).select(*STG_ORDERS_COLUMNS, *keep)
 
 
-def type_customers(dedup: DataFrame) -> DataFrame:
-    """Clean raw customer rows that are already one per key."""
+def type_customers(dedup: DataFrame, keep=()) -> DataFrame:
+    """Clean raw customer rows that are already one per key (``keep``: extra columns kept)."""
     first = trim_spaces("first_name")
     last = trim_spaces("last_name")
     return dedup.select(
@@ -103,11 +104,12 @@ def type_customers(dedup: DataFrame) -> DataFrame:
         "_ingested_at",
         "_source_file",
         surrogate_key("customer_id").alias("customer_sk"),
+        *keep,
     )
 
 
-def type_products(dedup: DataFrame) -> DataFrame:
-    """Type and clean raw product rows that are already one per key."""
+def type_products(dedup: DataFrame, keep=()) -> DataFrame:
+    """Type and clean raw product rows that are already one per key (``keep``: extra columns kept)."""
     typed = dedup.select(
         "product_id",
         trim_spaces("product_name").alias("product_name"),
@@ -121,20 +123,28 @@ def type_products(dedup: DataFrame) -> DataFrame:
         "_ingested_at",
         "_source_file",
         surrogate_key("product_id").alias("product_sk"),
+        *keep,
     )
     return typed.withColumn(
         "margin_pct", margin_pct("list_price", "cost_price")
-    ).select(*STG_PRODUCTS_COLUMNS)
+    ).select(*STG_PRODUCTS_COLUMNS, *keep)
 
 
 TYPERS = {"orders": type_orders, "customers": type_customers, "products": type_products}
 KEYS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
 
-def stage(raw: DataFrame, feed: str, extra_group=()) -> DataFrame:
-    """Silver rows of ``feed``: deduplicate raw rows per stored key, then type and clean them."""
+def stage(raw: DataFrame, feed: str, extra_group=(), with_recency: bool = False) -> DataFrame:
+    """Silver rows of ``feed``: deduplicate raw rows per stored key, then type and clean them.
+
+    ``with_recency`` adds ``_recency``, the dedup order of each row's raw source, so that a
+    later merge can decide between a stored and an incoming row the same way.
+    """
     dedup = latest_per_key(bronze(raw, feed), KEYS[feed], RAW_FIELDS[feed], extra_group)
-    return TYPERS[feed](dedup)
+    if not with_recency:
+        return TYPERS[feed](dedup)
+    dedup = dedup.withColumn("_recency", recency_order(dedup, RAW_FIELDS[feed]))
+    return TYPERS[feed](dedup, keep=("_recency",))
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
