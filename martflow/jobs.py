@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import history, incremental, quality
 from martflow.plans import build, staging
+from martflow.plans import metrics as metric_layer
 from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
 from martflow.schemas import raw_schema
@@ -402,3 +403,19 @@ def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
         feeds.monitor_landing(spark, _landing_stream(spark, folder), f"{work}/deliveries",
                               f"{work}/checkpoint")
     return feeds.landing_summary(spark, f"{work}/deliveries")
+
+
+# ---- open metric requests ----------------------------------------------------------------------
+
+def query_metrics(spark: SparkSession, folder: str,
+                  metrics=("total_revenue", "order_count", "return_rate", "cumulative_revenue"),
+                  by=("customer__customer_segment",), grain="quarter", where=None,
+                  start=None, end=None) -> DataFrame:
+    """Any request of named metrics by dimensions, time grain, filter and date range.
+
+    The default asks for revenue, orders, return rate and running revenue per quarter, by the
+    ordering customer's current segment (reached through the customer key).
+    """
+    return metric_layer.query_metrics(Warehouse.from_folder(spark, folder).metric_tables,
+                                      list(metrics), by=list(by), grain=grain, where=where,
+                                      start=start, end=end)
