@@ -161,18 +161,18 @@ def quality_report_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25 declared checks on the silver tables."""
+    """The 25 declared checks on the silver tables (built once, written, then checked)."""
     wh = Warehouse.from_folder(spark, folder)
-    tables = {"stg_orders": wh.stg_orders, "stg_customers": wh.stg_customers,
-              "stg_products": wh.stg_products}
+    tables = wh.stored(new_work_dir(spark, "silver"),
+                       ("stg_orders", "stg_customers", "stg_products"))
     return quality.quality_report(tables, quality.SILVER_CHECKS)
 
 
 def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The 30 declared checks on the calendar, dimensions and fact."""
+    """The 30 declared checks on the calendar, dimensions and fact (built once, written, then checked)."""
     wh = Warehouse.from_folder(spark, folder)
-    tables = {"dim_date": wh.dim_date, "dim_customers": wh.dim_customers,
-              "dim_products": wh.dim_products, "fct_orders": wh.fct_orders}
+    tables = wh.stored(new_work_dir(spark, "gold"),
+                       ("dim_date", "dim_customers", "dim_products", "fct_orders"))
     return quality.quality_report(tables, quality.GOLD_CHECKS)
 
 

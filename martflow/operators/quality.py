@@ -136,32 +136,64 @@ def _count_rows(df: DataFrame, check: Check) -> DataFrame:
     return df.agg(*_failure_row(check, F.count(F.lit(1))))
 
 
+def _value_checks(df: DataFrame, table: str, group: list[Check]) -> DataFrame:
+    """Failure counts of a table's unique and accepted-value checks in one aggregation.
+
+    Each row contributes one ``(check, value)`` pair per check it is relevant to (non-NULL
+    value; for accepted values, a value outside the list); one shuffle then counts the
+    rows per pair and the offending distinct values per check.
+    """
+    pairs = []
+    for i, ch in enumerate(group):
+        c = F.col(ch.column)
+        relevant = c.isNotNull() if ch.kind == "unique" else (
+            c.isNotNull() & ~c.isin(list(ch.values)))
+        pairs.append(F.when(relevant, F.struct(F.lit(i).alias("check"),
+                                               c.cast("string").alias("value"))))
+    exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
+    per_value = exploded.groupBy("p.check", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    unique_ids = [i for i, ch in enumerate(group) if ch.kind == "unique"]
+    offending = F.when(F.col("check").isin(unique_ids) if unique_ids else F.lit(False),
+                       F.col("n") > 1).otherwise(F.lit(True))
+    counted = (per_value.groupBy("check").agg(F.count_if(offending).alias("failures")))
+    ids = df.sparkSession.range(len(group)).select(F.col("id").cast("int").alias("check"))
+    names = F.array(*[F.lit(ch.column) for ch in group])
+    kinds = F.array(*[F.lit(ch.kind) for ch in group])
+    return (ids.join(counted, "check", "left")
+            .select(F.lit(table).alias("table_name"),
+                    names[F.col("check")].alias("column_name"),
+                    kinds[F.col("check")].alias("check_name"),
+                    F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
+
+
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check, in declared order: table, column, check, failures, status."""
+    """One row per check, in declared order: table, column, check, failures, status.
+
+    Per table, all NULL checks are counted in one pass and all uniqueness and accepted-value
+    checks in one aggregation; each relationship check is one anti join.
+    """
     parts: list[DataFrame] = []
     order: list[tuple[str, str, str]] = []
     null_checks: dict[str, list[Check]] = {}
+    value_checks: dict[str, list[Check]] = {}
     for ch in checks:
         order.append((ch.table, ch.column, ch.kind))
         if ch.kind == "not_null":
             null_checks.setdefault(ch.table, []).append(ch)
-    for table, group in null_checks.items():
-        df = tables[table]
-        counts = df.agg(*[F.count_if(F.col(ch.column).isNull()).alias(f"c{i}")
-                          for i, ch in enumerate(group)])
-        parts += [counts.select(*_failure_row(ch, F.col(f"c{i}"))) for i, ch in enumerate(group)]
-    for ch in checks:
-        df = tables.get(ch.table)
-        if ch.kind == "unique":
-            parts.append(_count_rows(check_unique(df, ch.column), ch))
-        elif ch.kind == "accepted_values":
-            bad = check_accepted_values(df, ch.column, ch.values)
-            parts.append(_count_rows(bad, ch))
+        elif ch.kind in ("unique", "accepted_values"):
+            value_checks.setdefault(ch.table, []).append(ch)
         elif ch.kind == "relationships":
-            bad = check_relationships(df, ch.column, tables[ch.parent], ch.parent_field)
+            bad = check_relationships(tables[ch.table], ch.column, tables[ch.parent],
+                                      ch.parent_field)
             parts.append(_count_rows(bad, ch))
-        elif ch.kind != "not_null":
+        else:
             raise ValueError(f"unknown check kind: {ch.kind}")
+    for table, group in null_checks.items():
+        counts = tables[table].agg(*[F.count_if(F.col(ch.column).isNull()).alias(f"c{i}")
+                                     for i, ch in enumerate(group)])
+        parts += [counts.select(*_failure_row(ch, F.col(f"c{i}"))) for i, ch in enumerate(group)]
+    for table, group in value_checks.items():
+        parts.append(_value_checks(tables[table], table, group))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

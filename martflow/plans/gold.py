@@ -16,9 +16,23 @@ from martflow.session import configure
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 
 
+def _known_schemas():
+    from martflow.schemas import raw_schema
+    from martflow.streaming.feeds import LANDING_SCHEMA
+    return {"raw_orders": raw_schema("orders"), "raw_customers": raw_schema("customers"),
+            "raw_products": raw_schema("products"), "landing_lines": LANDING_SCHEMA}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``folder``.
+
+    Tables with a fixed layout are read with their declared schema, which also spares the
+    footer-reading job that schema inference would start.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = _known_schemas().get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 @dataclass
@@ -72,3 +86,40 @@ class Warehouse:
     @property
     def metric_tables(self) -> MetricTables:
         return MetricTables(self.fct_orders, self.dim_customers, self.as_of)
+
+    def stored(self, root: str, names=("stg_orders", "stg_customers", "stg_products",
+                                       "dim_date", "dim_customers", "dim_products",
+                                       "fct_orders")) -> dict[str, DataFrame]:
+        """Write the named tables under ``root``, each layer built from the layer written before it.
+
+        Silver is written first, the dimensions are built from the written silver, and the
+        fact from the written silver and dimensions, so no table's lineage is computed twice.
+        Jobs that query the same tables many times (the quality reports) then read storage.
+        Returns the requested tables read back.
+        """
+        needs = set(names)
+        if "fct_orders" in needs:
+            needs |= {"stg_orders", "dim_date", "dim_customers", "dim_products"}
+        if "dim_customers" in needs:
+            needs |= {"stg_orders", "stg_customers"}
+        if "dim_products" in needs:
+            needs |= {"stg_orders", "stg_products"}
+        built: dict[str, DataFrame] = {}
+
+        def put(name: str, make) -> None:
+            if name in needs:
+                path = f"{root.rstrip('/')}/{name}"
+                make().write.mode("overwrite").parquet(path)
+                built[name] = self.spark.read.parquet(path)
+
+        put("stg_orders", lambda: self.stg_orders)
+        put("stg_customers", lambda: self.stg_customers)
+        put("stg_products", lambda: self.stg_products)
+        put("dim_date", lambda: self.dim_date)
+        put("dim_customers", lambda: marts.dim_customers(
+            built["stg_customers"], built["stg_orders"], self.as_of))
+        put("dim_products", lambda: marts.dim_products(built["stg_products"], built["stg_orders"]))
+        put("fct_orders", lambda: marts.fct_orders(
+            built["stg_orders"], built["dim_customers"], built["dim_products"],
+            built["dim_date"]))
+        return {n: built[n] for n in names}

@@ -12,12 +12,14 @@ AS_OF = "DATE '2025-01-15'"
 SPINE_END = "DATE '2026-01-15'"
 
 
-def _dedup(table: str, key: str, fields: list[str]) -> str:
+def _dedup(table: str, key: str, fields: list[str], partition: str | None = None,
+           where: str = "TRUE") -> str:
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in ["_source_file", *fields])
+    part = partition or key
     return (
-        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY "
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY "
         f"(_ingested_at IS NULL) DESC, _ingested_at DESC NULLS LAST, {ties}) AS _rn "
-        f"FROM {table}) WHERE _rn = 1"
+        f"FROM {table} WHERE {where}) WHERE _rn = 1"
     )
 
 
@@ -57,7 +59,8 @@ _CUSTOMER_FIELDS = ["customer_id", "first_name", "last_name", "email", "phone",
 _PRODUCT_FIELDS = ["product_id", "product_name", "category", "subcategory", "brand",
                    "cost_price", "list_price", "is_active", "created_date"]
 
-STG_ORDERS_SQL = f"""
+def _orders_select(src: str) -> str:
+    return f"""
 SELECT {_int('order_id')} AS order_id, customer_id, product_id,
        {_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date,
        {_int('quantity')} AS quantity,
@@ -67,10 +70,11 @@ SELECT {_int('order_id')} AS order_id, customer_id, product_id,
              * {_int('quantity')} AS DECIMAL(28,10)), 2) AS DOUBLE) AS net_amount,
        upper(trim(status)) AS status, upper(trim(region)) AS region,
        _ingested_at, _source_file, {_sk('order_id')} AS order_sk
-FROM ({_dedup('raw_orders', 'order_id', _ORDER_FIELDS)})
+FROM ({src})
 """
 
-STG_CUSTOMERS_SQL = f"""
+def _customers_select(src: str) -> str:
+    return f"""
 SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name,
        trim(first_name) || ' ' || trim(last_name) AS full_name,
        lower(trim(email)) AS email, trim(phone) AS phone, {_title('city')} AS city,
@@ -79,10 +83,11 @@ SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name
        CASE upper(trim(customer_segment)) WHEN 'PREMIUM' THEN 'Premium'
             WHEN 'STANDARD' THEN 'Standard' ELSE 'Unknown' END AS customer_segment,
        _ingested_at, _source_file, {_sk('customer_id')} AS customer_sk
-FROM ({_dedup('raw_customers', 'customer_id', _CUSTOMER_FIELDS)})
+FROM ({src})
 """
 
-STG_PRODUCTS_SQL = f"""
+def _products_select(src: str) -> str:
+    return f"""
 SELECT product_id, trim(product_name) AS product_name, {_title('category')} AS category,
        {_title('subcategory')} AS subcategory, trim(brand) AS brand,
        CAST(trim(cost_price) AS DOUBLE) AS cost_price,
@@ -93,7 +98,43 @@ SELECT product_id, trim(product_name) AS product_name, {_title('category')} AS c
        CASE lower(trim(is_active)) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active,
        {_date('created_date')} AS created_date,
        _ingested_at, _source_file, {_sk('product_id')} AS product_sk
-FROM ({_dedup('raw_products', 'product_id', _PRODUCT_FIELDS)})
+FROM ({src})
+"""
+
+
+STG_ORDERS_SQL = _orders_select(_dedup("raw_orders", "order_id", _ORDER_FIELDS))
+STG_CUSTOMERS_SQL = _customers_select(_dedup("raw_customers", "customer_id", _CUSTOMER_FIELDS))
+STG_PRODUCTS_SQL = _products_select(_dedup("raw_products", "product_id", _PRODUCT_FIELDS))
+
+# Replayed incremental builds: stamped rows only, NULL keys kept once per load time.
+INCREMENTAL_STG_ORDERS_SQL = _orders_select(_dedup(
+    "raw_orders", "order_id", _ORDER_FIELDS,
+    "order_id, CASE WHEN order_id IS NULL THEN _ingested_at END", "_ingested_at IS NOT NULL"))
+INCREMENTAL_STG_CUSTOMERS_SQL = _customers_select(_dedup(
+    "raw_customers", "customer_id", _CUSTOMER_FIELDS,
+    "customer_id, CASE WHEN customer_id IS NULL THEN _ingested_at END",
+    "_ingested_at IS NOT NULL"))
+INCREMENTAL_STG_PRODUCTS_SQL = _products_select(_dedup(
+    "raw_products", "product_id", _PRODUCT_FIELDS,
+    "product_id, CASE WHEN product_id IS NULL THEN _ingested_at END",
+    "_ingested_at IS NOT NULL"))
+
+# Customer history: the winner of each customer's every load, kept when a checked column
+# changed from the previous load's winner; each version is closed by the next.
+SNAPSHOT_CUSTOMERS_SQL = f"""
+SELECT customer_id, full_name, email, city, state, country, customer_segment, signup_date,
+       _ingested_at, _ingested_at AS valid_from,
+       lead(_ingested_at) OVER (PARTITION BY customer_id ORDER BY _ingested_at) AS valid_to
+FROM (
+  SELECT *, lag(customer_segment) OVER w AS p_seg, lag(city) OVER w AS p_city,
+         lag(state) OVER w AS p_state, lag(email) OVER w AS p_email,
+         row_number() OVER w AS k
+  FROM ({_customers_select(_dedup(
+      "raw_customers", "customer_id", _CUSTOMER_FIELDS, "customer_id, _ingested_at",
+      "_ingested_at IS NOT NULL AND customer_id IS NOT NULL"))})
+  WINDOW w AS (PARTITION BY customer_id ORDER BY _ingested_at))
+WHERE k = 1 OR customer_segment IS DISTINCT FROM p_seg OR city IS DISTINCT FROM p_city
+   OR state IS DISTINCT FROM p_state OR email IS DISTINCT FROM p_email
 """
 
 DIM_DATE_SQL = f"""
@@ -186,6 +227,7 @@ _CHAIN = [
     ("dim_customers", DIM_CUSTOMERS_SQL),
     ("dim_products", DIM_PRODUCTS_SQL),
     ("fct_orders", FCT_ORDERS_SQL),
+    ("snap_customers", SNAPSHOT_CUSTOMERS_SQL),
 ]
 
 _ORDER_METRICS_SELECT = f"""
@@ -309,10 +351,134 @@ FINAL_SQL = {
 }
 
 
+_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def _bad_number(field: str) -> str:
+    return (f"SELECT order_id, _source_file, _ingested_at, '{field}' AS field, {field} AS value, "
+            f"'not_number' AS reason FROM raw_orders WHERE {field} IS NOT NULL "
+            f"AND NOT regexp_matches({field}, '{_NUMBER}')")
+
+
+def _bad_date(field: str) -> str:
+    return (f"SELECT order_id, _source_file, _ingested_at, '{field}' AS field, {field} AS value, "
+            f"'bad_date' AS reason FROM raw_orders WHERE {field} IS NOT NULL "
+            f"AND ({_date(field)}) IS NULL")
+
+
+def _per_raw(expr: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS tbl, {expr} FROM {t}"
+                              for t in ("raw_customers", "raw_orders", "raw_products"))
+
+
+def _order_week_month(unit: str, metrics: str) -> str:
+    return (f"SELECT CAST(date_trunc('{unit}', order_date) AS DATE) AS m, {metrics} "
+            f"FROM fct_orders GROUP BY 1")
+
+
+FINAL_SQL.update({
+    "incremental_stg_orders": INCREMENTAL_STG_ORDERS_SQL,
+    "incremental_stg_customers": INCREMENTAL_STG_CUSTOMERS_SQL,
+    "incremental_stg_products": INCREMENTAL_STG_PRODUCTS_SQL,
+    "snapshot_customers": "SELECT * FROM snap_customers",
+    "customers_as_of": """
+        SELECT * FROM snap_customers WHERE valid_from <= TIMESTAMP '2024-06-30 00:00:00'
+          AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-06-30 00:00:00')""",
+    "raw_row_counts": _per_raw("count(*) AS rows"),
+    "load_high_water_marks": _per_raw(
+        "coalesce(max(_ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS high_water_mark"),
+    "source_freshness": """
+        SELECT tbl, m AS max_loaded_at, age AS age_hours,
+               CASE WHEN m IS NULL OR age > 24 THEN 'error' WHEN age > 6 THEN 'warn'
+                    ELSE 'pass' END AS status
+        FROM (SELECT tbl, m, date_diff('microsecond', m, TIMESTAMP '2025-01-16 08:00:00')
+                             / 3600000000.0 AS age
+              FROM (""" + _per_raw("max(_ingested_at) AS m") + "))",
+    "invalid_order_statuses": """
+        SELECT status, count(*) AS n FROM raw_orders WHERE status IS NOT NULL
+          AND status NOT IN ('completed', 'pending', 'returned') GROUP BY 1""",
+    "bronze_duplicate_customer_ids": """
+        SELECT customer_id, count(*) AS n FROM raw_customers WHERE customer_id IS NOT NULL
+        GROUP BY 1 HAVING count(*) > 1""",
+    "duplicate_order_ids": """
+        SELECT order_id, count(*) AS n FROM stg_orders WHERE order_id IS NOT NULL
+        GROUP BY 1 HAVING count(*) > 1""",
+    "orphan_order_references": """
+        SELECT order_sk, order_id, 'customer' AS ref, customer_id AS ref_id FROM stg_orders o
+        WHERE customer_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)
+        UNION ALL
+        SELECT order_sk, order_id, 'product', product_id FROM stg_orders o
+        WHERE product_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = o.product_id)""",
+    "load_file_summary": """
+        SELECT _source_file, count(*) AS rows, count(DISTINCT order_id) AS distinct_order_ids,
+               max(_ingested_at) AS loaded_at FROM raw_orders GROUP BY 1""",
+    "validate_raw_orders": " UNION ALL ".join(
+        [_bad_number(f) for f in ("order_id", "quantity", "unit_price", "discount")]
+        + [_bad_date(f) for f in ("order_date", "ship_date")]),
+    "revenue_trend_monthly": f"""
+        WITH months AS (
+          SELECT CAST(x AS DATE) AS m FROM generate_series(
+            (SELECT CAST(date_trunc('month', min(order_date)) AS DATE) FROM fct_orders),
+            DATE '2026-01-01', INTERVAL 1 MONTH) g(x)),
+        daily AS (SELECT order_date, sum(CAST(revenue AS DECIMAL(18,4))) AS rev
+                  FROM fct_orders WHERE order_date IS NOT NULL GROUP BY 1)
+        SELECT m AS metric_time,
+               (SELECT CAST(sum(rev) AS DOUBLE) FROM daily
+                 WHERE date_trunc('month', order_date) = m) AS total_revenue,
+               (SELECT CAST(coalesce(sum(rev), 0) AS DOUBLE) FROM daily
+                 WHERE order_date <= least(last_day(m), {SPINE_END})) AS cumulative_revenue
+        FROM months""",
+    "cumulative_revenue_by_region": f"""
+        WITH daily AS (SELECT region, order_date, sum(CAST(revenue AS DECIMAL(18,4))) AS rev
+                       FROM fct_orders WHERE order_date IS NOT NULL GROUP BY 1, 2),
+        firsts AS (SELECT region, min(order_date) AS f FROM daily GROUP BY 1),
+        days AS (SELECT r.region, CAST(x AS DATE) AS d FROM firsts r,
+                 generate_series(greatest(r.f, DATE '2020-01-01'), {SPINE_END},
+                                 INTERVAL 1 DAY) g(x))
+        SELECT days.region, days.d AS metric_time,
+               CAST(sum(daily.rev) AS DOUBLE) AS cumulative_revenue
+        FROM days JOIN daily ON daily.region IS NOT DISTINCT FROM days.region
+                             AND daily.order_date <= days.d
+        GROUP BY 1, 2""",
+    "executive_weekly_report": f"""
+        SELECT coalesce(o.m, c.m) AS metric_time, o.total_revenue, o.order_count, o.return_rate,
+               c.avg_customer_ltv
+        FROM ({_order_week_month('week', _money_sum('revenue') + " AS total_revenue, "
+              "count(order_id) AS order_count, CAST(sum(is_returned) AS DOUBLE) / "
+              "nullif(count(order_id), 0) AS return_rate")}) o
+        FULL JOIN (SELECT CAST(date_trunc('week', signup_date) AS DATE) AS m,
+                          {_money_avg('lifetime_value')} AS avg_customer_ltv
+                   FROM dim_customers GROUP BY 1) c ON o.m IS NOT DISTINCT FROM c.m""",
+    "stream_revenue_by_order_day": """
+        SELECT order_date,
+               CAST(sum(CAST(CASE WHEN status = 'RETURNED' THEN -net_amount ELSE net_amount END
+                             AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
+               count(*) AS order_count
+        FROM stg_orders WHERE order_id IS NOT NULL GROUP BY 1""",
+    "stream_landing_monitor": """
+        WITH d AS (SELECT file_name, arrived_at, count(*) FILTER (WHERE line_no > 1) AS lines
+                   FROM landing_lines GROUP BY 1, 2),
+        f AS (SELECT split_part(file_name, '_', 1) AS feed, file_name, count(*) AS n,
+                     arg_min(lines, arrived_at) AS first_lines, max(arrived_at) AS last
+              FROM d GROUP BY 1, 2)
+        SELECT feed, CAST(sum(n) AS BIGINT) AS deliveries, count(*) AS files,
+               count(*) FILTER (WHERE n > 1) AS redelivered_files,
+               CAST(sum(first_lines) AS BIGINT) AS data_lines, max(last) AS last_arrived_at
+        FROM f GROUP BY 1""",
+    "export_fct_orders": "SELECT * FROM fct_orders",
+    "export_dim_customers": "SELECT * FROM dim_customers",
+})
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for result ``name``, over the raw tables as views."""
     ctes = ",\n".join(f"{n} AS ({body})" for n, body in _CHAIN)
-    return f"WITH {ctes}\n{FINAL_SQL[name]}"
+    final = FINAL_SQL[name].strip()
+    if final.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{final[5:]}"
+    return f"WITH {ctes}\n{final}"
 
 
 def names() -> list[str]:

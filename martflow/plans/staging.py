@@ -132,6 +132,9 @@ def type_products(dedup: DataFrame, keep=()) -> DataFrame:
 
 TYPERS = {"orders": type_orders, "customers": type_customers, "products": type_products}
 KEYS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
+# Silver rows are merged on the hash of the stored key text: the typed order id cannot tell
+# '01001' from '1001', the hash can. Rows whose natural key is NULL never match.
+MERGE_KEYS = {"orders": "order_sk", "customers": "customer_sk", "products": "product_sk"}
 
 
 def stage(raw: DataFrame, feed: str, extra_group=(), with_recency: bool = False) -> DataFrame:

@@ -96,12 +96,13 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed: str, target_root: s
     result never depends on how rows were split into batches. Micro-batch ``b`` reads the
     version written by the batches before it and writes version ``b + 1``.
     """
-    key = staging.KEYS[feed]
+    key, match = staging.KEYS[feed], staging.MERGE_KEYS[feed]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = staging.stage(batch, feed, with_recency=True)
         stored = _current_before(spark, target_root, batch_id + 1)
-        nxt = delta if stored is None else upsert_keep_newer(stored, delta, key, "_recency")
+        nxt = delta if stored is None else upsert_keep_newer(stored, delta, key, "_recency",
+                                                             match)
         tables.write_version(nxt, target_root, batch_id + 1)
 
     run_available(raw, handle, checkpoint)

@@ -87,6 +87,23 @@ def test_incremental_run_skips_old_rows_and_reruns_cleanly(spark):
     assert len(tables.versions(spark, root)) == n_versions
 
 
+def test_incremental_keeps_both_spellings_of_an_order_id(spark):
+    cols = ", ".join(f"{c} string" for c in ["order_id", "customer_id", "product_id", "order_date",
+                                              "ship_date", "status", "quantity", "unit_price",
+                                              "discount", "region"])
+    def load(rows, t):
+        return (spark.createDataFrame(rows, cols).withColumn("_ingested_at", F.lit(t).cast(
+            "timestamp_ntz")).withColumn("_source_file", F.lit(f"f{t.month}")))
+    raw = load([("1001", "C1", "P1", "2024-01-01", None, "completed", "1", "5", "0", "x")], T1)
+    raw = raw.unionByName(load([("01001", "C1", "P1", "2024-01-01", None, "returned", "1", "5",
+                                 "0", "x")], T2))
+    root = tempfile.mkdtemp(prefix="inc-", dir="/tmp") + "/stg"
+    incremental.run_incremental(spark, raw.filter(F.col("_ingested_at") <= F.lit(T1)), "orders",
+                                root)
+    out = incremental.run_incremental(spark, raw, "orders", root).collect()
+    assert sorted(r["status"] for r in out) == ["COMPLETED", "RETURNED"]
+
+
 def test_quality_checks_catch_planted_faults(spark):
     df = spark.createDataFrame([("1", "a", "X"), ("1", None, "ok"), ("2", "b", "ok")],
                                "id string, v string, s string")

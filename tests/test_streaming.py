@@ -36,6 +36,7 @@ BATCHES = [
      ("2", "C2", "P1", "2024-01-01", None, "completed", "1", "5", "1", "s", T[0], "old"),
      ("3", "C3", "P2", "bad", None, " Completed ", "2.5", "4", "0", None, T[2], "b")],
     [("2", "C2", "P1", "2024-01-03", None, "completed", "1", "6", "1", "s", T[3], "c"),
+     ("02", "C2", "P1", "2024-01-03", None, "returned", "1", "6", "1", "s", T[3], "c"),
      ("4", "C4", "P3", "2024-01-03", None, "completed", "1", None, "0", "w", T[3], "c")],
 ]
 
