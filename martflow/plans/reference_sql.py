@@ -472,14 +472,59 @@ FINAL_SQL.update({
 })
 
 
+def _check_sql(ch) -> str:
+    t, c = ch.table, ch.column
+    if ch.kind == "not_null":
+        n = f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+    elif ch.kind == "unique":
+        n = (f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+             f"GROUP BY {c} HAVING count(*) > 1))")
+    elif ch.kind == "accepted_values":
+        vals = ", ".join("'" + v.replace("'", "''") + "'" for v in ch.values)
+        n = f"(SELECT count(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}))"
+    else:
+        n = (f"(SELECT count(*) FROM {t} x WHERE {c} IS NOT NULL AND NOT EXISTS "
+             f"(SELECT 1 FROM {ch.parent} p WHERE p.{ch.parent_field} = x.{c}))")
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ch.kind}' AS check_name, "
+            f"CAST({n} AS BIGINT) AS failures, CASE WHEN {n} = 0 THEN 'pass' ELSE 'fail' END "
+            f"AS status")
+
+
+def _report_sql(checks) -> str:
+    return " UNION ALL ".join(_check_sql(ch) for ch in checks)
+
+
+def _audit_sql() -> str:
+    rows = []
+    for model in ("dim_customers", "dim_products", "fct_orders"):
+        rows.append(
+            f"SELECT 'run-0001' AS run_id, '{model}' AS model_name, 'GOLD' AS schema_name, "
+            f"'RETAIL' AS database_name, 'table' AS materialization, "
+            f"TIMESTAMP '2025-01-15 12:00:00' AS run_started_at, "
+            f"TIMESTAMP '2025-01-15 12:00:00' AS run_completed_at, "
+            f"(SELECT count(*) FROM {model}) AS row_count, 'success' AS status, "
+            f"'martflow-0.1' AS engine_version, 'dev' AS target_name")
+    return " UNION ALL ".join(rows)
+
+
+def _quality_statements() -> dict[str, str]:
+    from martflow.operators import quality
+    return {"quality_report_bronze": _report_sql(quality.BRONZE_CHECKS),
+            "quality_report_silver": _report_sql(quality.SILVER_CHECKS),
+            "quality_report_gold": _report_sql(quality.GOLD_CHECKS)}
+
+
+FINAL_SQL["build_star_schema"] = _audit_sql()
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for result ``name``, over the raw tables as views."""
     ctes = ",\n".join(f"{n} AS ({body})" for n, body in _CHAIN)
-    final = FINAL_SQL[name].strip()
+    final = {**FINAL_SQL, **_quality_statements()}[name].strip()
     if final.upper().startswith("WITH "):
         return f"WITH {ctes},\n{final[5:]}"
     return f"WITH {ctes}\n{final}"
 
 
 def names() -> list[str]:
-    return list(FINAL_SQL)
+    return list(FINAL_SQL) + list(_quality_statements())
