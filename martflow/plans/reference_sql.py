@@ -12,8 +12,9 @@ AS_OF = "DATE '2025-01-15'"
 SPINE_END = "DATE '2026-01-15'"
 
 
-def _dedup(table: str, key: str, fields: list[str], partition: str | None = None,
-           where: str = "TRUE") -> str:
+def dedup_sql(table: str, key: str, fields: list[str], partition: str | None = None,
+              where: str = "TRUE") -> str:
+    """The most recently loaded row per ``partition`` (default ``key``) of ``table``."""
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in ["_source_file", *fields])
     part = partition or key
     return (
@@ -52,14 +53,14 @@ def _money_avg(c: str) -> str:
     return f"CAST(sum(CAST({c} AS DECIMAL(18,4))) AS DOUBLE) / nullif(count({c}), 0)"
 
 
-_ORDER_FIELDS = ["order_id", "customer_id", "product_id", "order_date", "ship_date", "status",
+ORDER_FIELDS = ["order_id", "customer_id", "product_id", "order_date", "ship_date", "status",
                  "quantity", "unit_price", "discount", "region"]
 _CUSTOMER_FIELDS = ["customer_id", "first_name", "last_name", "email", "phone", "city", "state",
                     "country", "signup_date", "customer_segment"]
 _PRODUCT_FIELDS = ["product_id", "product_name", "category", "subcategory", "brand",
                    "cost_price", "list_price", "is_active", "created_date"]
 
-def _orders_select(src: str) -> str:
+def orders_select(src: str) -> str:
     return f"""
 SELECT {_int('order_id')} AS order_id, customer_id, product_id,
        {_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date,
@@ -102,19 +103,19 @@ FROM ({src})
 """
 
 
-STG_ORDERS_SQL = _orders_select(_dedup("raw_orders", "order_id", _ORDER_FIELDS))
-STG_CUSTOMERS_SQL = _customers_select(_dedup("raw_customers", "customer_id", _CUSTOMER_FIELDS))
-STG_PRODUCTS_SQL = _products_select(_dedup("raw_products", "product_id", _PRODUCT_FIELDS))
+STG_ORDERS_SQL = orders_select(dedup_sql("raw_orders", "order_id", ORDER_FIELDS))
+STG_CUSTOMERS_SQL = _customers_select(dedup_sql("raw_customers", "customer_id", _CUSTOMER_FIELDS))
+STG_PRODUCTS_SQL = _products_select(dedup_sql("raw_products", "product_id", _PRODUCT_FIELDS))
 
 # Replayed incremental builds: stamped rows only, NULL keys kept once per load time.
-INCREMENTAL_STG_ORDERS_SQL = _orders_select(_dedup(
-    "raw_orders", "order_id", _ORDER_FIELDS,
+INCREMENTAL_STG_ORDERS_SQL = orders_select(dedup_sql(
+    "raw_orders", "order_id", ORDER_FIELDS,
     "order_id, CASE WHEN order_id IS NULL THEN _ingested_at END", "_ingested_at IS NOT NULL"))
-INCREMENTAL_STG_CUSTOMERS_SQL = _customers_select(_dedup(
+INCREMENTAL_STG_CUSTOMERS_SQL = _customers_select(dedup_sql(
     "raw_customers", "customer_id", _CUSTOMER_FIELDS,
     "customer_id, CASE WHEN customer_id IS NULL THEN _ingested_at END",
     "_ingested_at IS NOT NULL"))
-INCREMENTAL_STG_PRODUCTS_SQL = _products_select(_dedup(
+INCREMENTAL_STG_PRODUCTS_SQL = _products_select(dedup_sql(
     "raw_products", "product_id", _PRODUCT_FIELDS,
     "product_id, CASE WHEN product_id IS NULL THEN _ingested_at END",
     "_ingested_at IS NOT NULL"))
@@ -129,7 +130,7 @@ FROM (
   SELECT *, lag(customer_segment) OVER w AS p_seg, lag(city) OVER w AS p_city,
          lag(state) OVER w AS p_state, lag(email) OVER w AS p_email,
          row_number() OVER w AS k
-  FROM ({_customers_select(_dedup(
+  FROM ({_customers_select(dedup_sql(
       "raw_customers", "customer_id", _CUSTOMER_FIELDS, "customer_id, _ingested_at",
       "_ingested_at IS NOT NULL AND customer_id IS NOT NULL"))})
   WINDOW w AS (PARTITION BY customer_id ORDER BY _ingested_at))
@@ -516,6 +517,60 @@ def _quality_statements() -> dict[str, str]:
 
 FINAL_SQL["build_star_schema"] = _audit_sql()
 
+# One CSV field: double-quoted chunks (a quote inside written twice) and other characters.
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"])*'
+_FEED_FIELDS = {"orders": ORDER_FIELDS, "customers": _CUSTOMER_FIELDS, "products": _PRODUCT_FIELDS}
+
+
+def _csv_value(part: str) -> str:
+    text = f"""replace(regexp_replace({part}, '"((?:[^"]|"")*)"', '\\1', 'g'), '""', '"')"""
+    return f"CASE WHEN {part} = 'NULL' OR {text} = '' THEN NULL ELSE {text} END"
+
+
+def load_sql(feed: str, stamp: str) -> str:
+    """Rows loaded from the waiting ``feed`` files, stamped with the SQL expression ``stamp``
+    (which may use ``first_arrival``)."""
+    fields = _FEED_FIELDS[feed]
+    cols = ", ".join(f"{_csv_value(f'parts[{i + 1}]')} AS {c}" for i, c in enumerate(fields))
+    return f"""
+SELECT {cols}, CAST({stamp} AS TIMESTAMP) AS _ingested_at, file_name AS _source_file
+FROM (
+  SELECT l.file_name, f.first_arrival,
+         CASE WHEN regexp_full_match(l.line, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+              THEN regexp_extract_all(',' || l.line, ',({_CSV_FIELD})', 1) END AS parts
+  FROM landing_lines l
+  JOIN (SELECT file_name, min(arrived_at) AS first_arrival FROM landing_lines
+        WHERE starts_with(file_name, '{feed}_') GROUP BY 1) f
+    ON l.file_name = f.file_name AND l.arrived_at = f.first_arrival
+  WHERE l.line_no > 1) p
+WHERE file_name NOT IN (
+  SELECT l.file_name FROM landing_lines l
+  JOIN (SELECT file_name, min(arrived_at) AS first_arrival FROM landing_lines
+        WHERE starts_with(file_name, '{feed}_') GROUP BY 1) f
+    ON l.file_name = f.file_name AND l.arrived_at = f.first_arrival
+  WHERE l.line_no > 1 AND (NOT regexp_full_match(l.line, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+        OR len(regexp_extract_all(',' || l.line, ',({_CSV_FIELD})', 1)) <> {len(fields)}))
+"""
+
+
+_LOAD_NOW = "TIMESTAMP '2025-01-23 06:00:00'"
+
+FINAL_SQL.update({
+    "load_order_files": load_sql("orders", _LOAD_NOW),
+    "load_customer_files": load_sql("customers", _LOAD_NOW),
+    "load_product_files": load_sql("products", _LOAD_NOW),
+    "stream_ingest_orders": load_sql("orders", "first_arrival"),
+    "stream_ingest_customers": load_sql("customers", "first_arrival"),
+    "daily_orders_increment": f"""
+        WITH loaded AS ({load_sql("orders", _LOAD_NOW)}),
+        target AS ({orders_select(dedup_sql("raw_orders", "order_id", ORDER_FIELDS,
+                                            where="_ingested_at IS NOT NULL"))}),
+        delta AS ({orders_select(dedup_sql("loaded", "order_id", ORDER_FIELDS))})
+        SELECT * FROM target WHERE order_id IS NULL
+           OR order_sk NOT IN (SELECT order_sk FROM delta WHERE order_id IS NOT NULL)
+        UNION ALL SELECT * FROM delta""",
+})
+
 
 def statement(name: str) -> str:
     """The full DuckDB statement for result ``name``, over the raw tables as views."""
