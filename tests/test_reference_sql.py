@@ -9,7 +9,7 @@ from compare import mismatches, register_tables
 from martflow import jobs
 from martflow.plans import reference_sql
 
-RAW = ["raw_orders", "raw_customers", "raw_products"]
+RAW = ["raw_orders", "raw_customers", "raw_products", "landing_lines"]
 
 
 def _folders(data_dir):
