@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.plans import marts, staging
 from martflow.plans.metrics import MetricTables
 from martflow.session import configure
+from martflow.sources import tables
 
 # The business date the reports are computed for, unless the caller passes another.
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -49,9 +50,9 @@ class Warehouse:
     def from_folder(cls, spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> "Warehouse":
         configure(spark)
         return cls(spark,
-                   read_table(spark, folder, "raw_orders"),
-                   read_table(spark, folder, "raw_customers"),
-                   read_table(spark, folder, "raw_products"),
+                   tables.spread(read_table(spark, folder, "raw_orders")),
+                   tables.spread(read_table(spark, folder, "raw_customers")),
+                   tables.spread(read_table(spark, folder, "raw_products")),
                    as_of)
 
     @cached_property

@@ -75,6 +75,21 @@ def write_version(df: DataFrame, root: str, number: int | None = None) -> str:
     return path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A table stored as a few large row groups is read by as many tasks as it has row groups;
+    spreading it first lets the map-side work (deduplication, parsing) use every core. A
+    table made of many files already has enough splits and is returned unchanged, so at
+    cluster scale this adds no shuffle. Round-robin repartitioning is made deterministic by
+    Spark (rows are sorted locally first), so a lost task recomputes the same split.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def replace(df: DataFrame, path: str) -> DataFrame:
     """Fully replace the table at ``path`` with ``df`` and return the table read back."""
     df.write.mode("overwrite").parquet(path)
