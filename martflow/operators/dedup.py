@@ -43,18 +43,13 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per value of ``key`` (NULL is one group): the most recently loaded one.
 
-    ``fields`` are the raw columns in file order, used as the final tie-breakers.
-    ``extra_group`` adds grouping expressions, e.g. to keep one NULL-key row per load.
-    Returns the raw columns of the winning rows, unchanged.
+    ``df`` holds raw rows: the feed ``fields`` (in file order, the final tie-breakers) and
+    the two lineage columns. ``extra_group`` adds grouping expressions, e.g. to keep one
+    NULL-key row per load. Returns the winning rows unchanged, in the columns of ``df``.
     """
-    columns = list(df.columns)
     order = recency_order(df, fields)
-    payload_only = [c for c in columns if c not in set(fields) | {"_ingested_at", "_source_file"}]
-    winner = F.struct(order.alias("o"), *[F.col(c) for c in payload_only]) if payload_only else order
-    grouped = df.groupBy(F.col(key).alias("_k"), *extra_group).agg(F.max(winner).alias(_WINNER))
-    if payload_only:
-        out = [F.col(f"{_WINNER}.o.{c}").alias(c) if c not in payload_only
-               else F.col(f"{_WINNER}.{c}").alias(c) for c in columns]
-    else:
-        out = [F.col(f"{_WINNER}.{c}").alias(c) for c in columns]
-    return grouped.select(*out)
+    unknown = set(df.columns) - set(fields) - {"_ingested_at", "_source_file"}
+    if unknown:
+        raise ValueError(f"unexpected columns for deduplication: {sorted(unknown)}")
+    grouped = df.groupBy(F.col(key).alias("_k"), *extra_group).agg(F.max(order).alias(_WINNER))
+    return grouped.select(*[F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns])

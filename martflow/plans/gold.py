@@ -30,6 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Tables with a fixed layout are read with their declared schema, which also spares the
     footer-reading job that schema inference would start.
     """
+    configure(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = _known_schemas().get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)

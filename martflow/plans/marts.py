@@ -51,7 +51,8 @@ DIM_PRODUCTS_COLUMNS = [
 FCT_ORDERS_COLUMNS = [f.name for f in FCT_ORDERS_CONTRACT.fields]
 
 
-def _as_date(d) -> dt.date:
+def as_date(d) -> dt.date:
+    """A date from a date, a datetime or ISO text."""
     if isinstance(d, dt.datetime):
         return d.date()
     if isinstance(d, str):
@@ -61,7 +62,7 @@ def _as_date(d) -> dt.date:
 
 def date_series(spark: SparkSession, start, n: int, name: str = "date_day") -> DataFrame:
     """``n`` consecutive days from ``start``, generated on the executors."""
-    start = _as_date(start)
+    start = as_date(start)
     return spark.range(n).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias(name)
     )
@@ -69,7 +70,7 @@ def date_series(spark: SparkSession, start, n: int, name: str = "date_day") -> D
 
 def dim_date(spark: SparkSession, as_of, start=CALENDAR_START, n: int = CALENDAR_DAYS) -> DataFrame:
     """The 24-column calendar: parts, labels, week and month edges and flags relative to ``as_of``."""
-    as_of = F.lit(_as_date(as_of))
+    as_of = F.lit(as_date(as_of))
     d = F.col("date_day")
     dow = day_of_week0(d)
     return date_series(spark, start, n).select(
@@ -102,7 +103,7 @@ def dim_date(spark: SparkSession, as_of, start=CALENDAR_START, n: int = CALENDAR
 
 def spine_end(as_of) -> dt.date:
     """Last day of the time spine: ``as_of`` plus one year, and never after the generated range."""
-    a = _as_date(as_of)
+    a = as_date(as_of)
     try:
         end = a.replace(year=a.year + 1)
     except ValueError:
@@ -113,7 +114,7 @@ def spine_end(as_of) -> dt.date:
 
 def time_spine(spark: SparkSession, as_of, start=SPINE_START, n: int = SPINE_DAYS) -> DataFrame:
     """Daily spine for metrics over time: days up to ``as_of`` plus one year, ascending."""
-    end = F.add_months(F.lit(_as_date(as_of)), 12)
+    end = F.add_months(F.lit(as_date(as_of)), 12)
     return (date_series(spark, start, n)
             .filter(F.col("date_day") <= end)
             .orderBy("date_day"))
@@ -148,7 +149,7 @@ def product_sales_stats(orders: DataFrame) -> DataFrame:
 
 def dim_customers(customers: DataFrame, orders: DataFrame, as_of) -> DataFrame:
     """Current customers with lifetime order statistics, recency and value tier."""
-    as_of = F.lit(_as_date(as_of))
+    as_of = F.lit(as_date(as_of))
     stats = customer_order_stats(orders)
     joined = customers.join(stats, "customer_id", "left")
     ltv = F.coalesce(F.col("lifetime_value"), F.lit(0.0))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.aggregates import MONEY, int_sum, money_avg, money_sum, ratio
 from martflow.functions.columns import date_floor
-from martflow.plans.marts import SPINE_START, _as_date, spine_end
+from martflow.plans.marts import SPINE_START, as_date, spine_end
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -140,9 +140,9 @@ def with_customer_attributes(fact: DataFrame, dim_customers: DataFrame,
 
 def _date_range(df: DataFrame, axis: str, start, end) -> DataFrame:
     if start is not None:
-        df = df.filter(F.col(axis) >= F.lit(_as_date(start)))
+        df = df.filter(F.col(axis) >= F.lit(as_date(start)))
     if end is not None:
-        df = df.filter(F.col(axis) <= F.lit(_as_date(end)))
+        df = df.filter(F.col(axis) <= F.lit(as_date(end)))
     return df
 
 
@@ -156,8 +156,7 @@ class MetricTables:
 
 
 def running_total(daily: DataFrame, keys: Sequence[str], value: str, day: str,
-                  first_day: str | None, last_day: dt.date, spine_start: dt.date = SPINE_START
-                  ) -> DataFrame:
+                  last_day: dt.date, spine_start: dt.date = SPINE_START) -> DataFrame:
     """All-time running sum of ``value`` per group, on every spine day of the group.
 
     ``daily`` holds one row per (keys, day) with an exact decimal ``value``. Each group gets
@@ -231,7 +230,7 @@ def _cumulative_by_grain(fact: DataFrame, keys: Sequence[str], grain: str, as_of
     daily = (fact.filter(F.col("order_date").isNotNull())
              .groupBy(*[F.col(c) for c in keys], F.col("order_date").alias("_day"))
              .agg(F.sum(F.col("revenue").cast(MONEY)).alias("_rev")))
-    run = running_total(daily, keys, "_rev", "_day", None, spine_end(as_of))
+    run = running_total(daily, keys, "_rev", "_day", spine_end(as_of))
     run = _date_range(run, "_day", start, end)
     if grain == "day":
         return run.select(*keys, F.col("_day").alias("metric_time"),
