@@ -284,16 +284,19 @@ def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_orders_increment(spark: SparkSession, folder: str, now=LOAD_NOW) -> DataFrame:
-    """The daily cycle: load waiting orders files into raw orders, then upsert them into silver."""
+    """The daily cycle: load waiting orders files into raw orders, then upsert them into silver.
+
+    Silver is kept in hash buckets of the order key; the run rewrites only the buckets that
+    the loaded rows fall into.
+    """
     wh = Warehouse.from_folder(spark, folder)
     work = new_work_dir(spark, "daily-orders")
     silver_root = f"{work}/stg_orders"
-    tables.write_version(incremental.incremental_stage(wh.raw_orders, "orders", None),
-                         silver_root)
+    incremental.run_incremental_bucketed(spark, wh.raw_orders, "orders", silver_root)
     lines = read_table(spark, folder, "landing_lines")
     files.load_raw(spark, lines, "orders", now, f"{work}/raw_orders", f"{work}/ledger")
     raw = wh.raw_orders.unionByName(files.read_loads(spark, f"{work}/raw_orders"))
-    return incremental.run_incremental(spark, raw, "orders", silver_root)
+    return incremental.run_incremental_bucketed(spark, raw, "orders", silver_root)
 
 
 def _export(spark: SparkSession, df: DataFrame, name: str, as_of, sort_by=None) -> DataFrame:
