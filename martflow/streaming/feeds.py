@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.functions.aggregates import MONEY
-from martflow.operators.incremental import upsert_keep_newer
+from martflow.operators.incremental import (
+    BUCKET,
+    merge_into_buckets,
+    upsert_keep_newer,
+    with_bucket,
+)
 from martflow.plans import staging
 from martflow.sources import landing, tables
 
@@ -93,17 +98,26 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed: str, target_root: s
 
     Each micro-batch is deduplicated and typed like the full build, then merged: per key, the
     stored and incoming rows compete in the same recency order as the deduplication, so the
-    result never depends on how rows were split into batches. Micro-batch ``b`` reads the
-    version written by the batches before it and writes version ``b + 1``.
+    result never depends on how rows were split into batches, and replaying a batch changes
+    nothing. The table is kept in hash buckets of the stored key; a micro-batch rewrites only
+    the buckets its rows fall into (staged under the batch id, then swapped in).
     """
     key, match = staging.KEYS[feed], staging.MERGE_KEYS[feed]
+    data = f"{target_root}/data"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = staging.stage(batch, feed, with_recency=True)
-        stored = _current_before(spark, target_root, batch_id + 1)
-        nxt = delta if stored is None else upsert_keep_newer(stored, delta, key, "_recency",
-                                                             match)
-        tables.write_version(nxt, target_root, batch_id + 1)
+        delta = with_bucket(staging.stage(batch, feed, with_recency=True), match)
+        staged = f"{target_root}/_staged/batch={batch_id:09d}"
+        if not tables.exists(spark, f"{data}/_SUCCESS"):
+            delta.write.mode("overwrite").parquet(f"{staged}/delta")
+            (spark.read.parquet(f"{staged}/delta").hint("rebalance", BUCKET)
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(data))
+            return
+        delta.write.mode("overwrite").parquet(f"{staged}/delta")
+        delta = spark.read.parquet(f"{staged}/delta")
+        merge_into_buckets(spark, data, delta, f"{staged}/merged",
+                           lambda stored: upsert_keep_newer(stored, delta, key, "_recency",
+                                                            match))
 
     run_available(raw, handle, checkpoint)
 
@@ -114,8 +128,8 @@ def _current_before(spark: SparkSession, root: str, number: int) -> DataFrame |
 
 
 def current_silver(spark: SparkSession, target_root: str) -> DataFrame:
-    """The silver table maintained by ``upsert_stream``, without its recency column."""
-    return tables.read_current(spark, target_root).drop("_recency")
+    """The silver table maintained by ``upsert_stream``, without its bookkeeping columns."""
+    return spark.read.parquet(f"{target_root}/data").drop("_recency", BUCKET)
 
 
 # ---- live daily revenue ------------------------------------------------------------------------
