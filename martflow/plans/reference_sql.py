@@ -1,9 +1,10 @@
-"""Independent SQL statements of what the silver, gold and metric jobs return.
+"""Independent SQL statements of what the jobs return.
 
-They are written for DuckDB over the raw tables registered as views under their table
-names, and serve as a second formulation that the tests compare the Spark jobs against.
-Each constant is the body of one common table expression; ``statement(name)`` puts the
-chain a result needs in front of its final SELECT.
+They are written for DuckDB over the raw and landing tables registered as views under their
+table names, and serve as a second formulation that the tests compare the Spark jobs
+against: silver, gold, metrics, history and incremental replays, loads, quality reports,
+bookkeeping and stream results. The silver, gold and history tables are common table
+expressions; ``statement(name)`` puts them in front of a result's final SELECT.
 """
 
 from __future__ import annotations

@@ -24,6 +24,7 @@ def _src(spark, rows):
 
 
 def test_snapshot_transitions(spark):
+    # Made-up customers for the test.
     d = dt.date(2023, 1, 1)
     first = _src(spark, [
         ("C1", "Ann A", "a@x", "Oslo", "OS", "NO", "Premium", d, T1),

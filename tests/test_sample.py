@@ -12,6 +12,7 @@ from martflow.schemas import raw_defaults
 LOADED = dt.datetime(2024, 1, 6, 8, 0)
 AS_OF = dt.date(2025, 1, 15)
 
+# Made-up sample orders for the test, with the expected results worked out by hand.
 # (order, customer, product, order date, days to ship, status, qty, price, discount, region)
 ORDERS = [
     ("1001", "C001", "P101", "2024-01-01", 2, "completed", "2", "29.99", "0", "North"),
