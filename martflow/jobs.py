@@ -422,3 +422,42 @@ def query_metrics(spark: SparkSession, folder: str,
     return metric_layer.query_metrics(Warehouse.from_folder(spark, folder).metric_tables,
                                       list(metrics), by=list(by), grain=grain, where=where,
                                       start=start, end=end)
+
+
+# ---- further reports ---------------------------------------------------------------------------
+
+def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and return rate by product category and month of order date."""
+    return metric_layer.query_metrics(Warehouse.from_folder(spark, folder).metric_tables,
+                                      ["total_revenue", "units_sold", "return_rate"],
+                                      by=["product_category"], grain="month")
+
+
+def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rejected landing file (earliest delivery): its feed, first malformed line and field count."""
+    from martflow.sources import landing
+    lines = read_table(spark, folder, "landing_lines")
+    parts = []
+    for feed in ("orders", "customers", "products"):
+        parsed = landing.parse_feed_lines(
+            landing.pending_files(lines, feed, None), feed)
+        bad = parsed.filter(~F.col("_ok"))
+        parts.append(bad.groupBy("file_name", "arrived_at").agg(
+            F.lit(feed).alias("feed"),
+            F.min_by(F.struct("line_no", F.coalesce(F.size("_parts"), F.lit(-1)).alias("n")),
+                     F.col("line_no")).alias("first")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed", "file_name", "arrived_at",
+                      F.col("first.line_no").alias("first_bad_line"),
+                      F.col("first.n").cast("int").alias("fields"))
+
+
+def customer_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: tracked-attribute changes in the replayed history and when the latest began."""
+    raw = Warehouse.from_folder(spark, folder).raw_customers
+    hist = history.replay_customer_history(raw)
+    return (hist.groupBy("customer_id")
+            .agg((F.count(F.lit(1)) - 1).alias("changes"),
+                 F.max("valid_from").alias("current_since")))

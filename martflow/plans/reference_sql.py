@@ -573,6 +573,37 @@ FINAL_SQL.update({
 })
 
 
+def _rejections_sql(feed: str) -> str:
+    width = len(_FEED_FIELDS[feed])
+    return f"""
+SELECT '{feed}' AS feed, file_name, arrived_at, min(line_no) AS first_bad_line,
+       CAST(arg_min(n, line_no) AS INTEGER) AS fields
+FROM (
+  SELECT l.file_name, l.arrived_at, l.line_no,
+         CASE WHEN regexp_full_match(l.line, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+              THEN len(regexp_extract_all(',' || l.line, ',({_CSV_FIELD})', 1)) ELSE -1 END AS n
+  FROM landing_lines l
+  JOIN (SELECT file_name, min(arrived_at) AS first_arrival FROM landing_lines
+        WHERE starts_with(file_name, '{feed}_') GROUP BY 1) f
+    ON l.file_name = f.file_name AND l.arrived_at = f.first_arrival
+  WHERE l.line_no > 1)
+WHERE n <> {width}
+GROUP BY 1, 2, 3"""
+
+
+FINAL_SQL.update({
+    "revenue_by_category_month": f"""
+        SELECT CAST(date_trunc('month', order_date) AS DATE) AS metric_time, product_category,
+               {_money_sum('revenue')} AS total_revenue, CAST(sum(quantity) AS BIGINT) AS units_sold,
+               CAST(sum(is_returned) AS DOUBLE) / nullif(count(order_id), 0) AS return_rate
+        FROM fct_orders GROUP BY 1, 2""",
+    "load_rejections": " UNION ALL ".join(_rejections_sql(f) for f in _FEED_FIELDS),
+    "customer_history_changes": """
+        SELECT customer_id, count(*) - 1 AS changes, max(valid_from) AS current_since
+        FROM snap_customers GROUP BY 1""",
+})
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for result ``name``, over the raw tables as views."""
     ctes = ",\n".join(f"{n} AS ({body})" for n, body in _CHAIN)

@@ -84,10 +84,12 @@ def spread(df: DataFrame) -> DataFrame:
     cluster scale this adds no shuffle. Round-robin repartitioning is made deterministic by
     Spark (rows are sorted locally first), so a lost task recomputes the same split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def replace(df: DataFrame, path: str) -> DataFrame:
