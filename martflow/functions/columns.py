@@ -132,6 +132,12 @@ def flag01(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def order_flags(status: ColumnLike, discount: ColumnLike) -> tuple[Column, Column]:
+    """``is_returned`` and ``has_discount`` as 0/1 integers; NULL input gives 0."""
+    return (flag01(_col(status) == "RETURNED").alias("is_returned"),
+            flag01(_col(discount) > 0).alias("has_discount"))
+
+
 # ---- calendar parts -------------------------------------------------------------------
 
 def date_key(d: ColumnLike) -> Column:

@@ -20,7 +20,7 @@ from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
 from martflow.schemas import raw_schema
 from martflow.session import new_work_dir
-from martflow.sources import files, tables
+from martflow.sources import files, landing, tables
 from martflow.streaming import feeds
 from martflow.plans.reports import (
     approx_days_to_ship_percentiles,
@@ -435,7 +435,6 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Per rejected landing file (earliest delivery): its feed, first malformed line and field count."""
-    from martflow.sources import landing
     lines = read_table(spark, folder, "landing_lines")
     parts = []
     for feed in ("orders", "customers", "products"):

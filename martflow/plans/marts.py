@@ -19,7 +19,7 @@ from martflow.functions.aggregates import int_sum, money_avg, money_sum
 from martflow.functions.columns import (
     date_key,
     day_of_week0,
-    flag01,
+    order_flags,
     performance_tier,
     price_tier,
     signed_revenue,
@@ -225,7 +225,6 @@ def fct_orders(orders: DataFrame, customers_dim: DataFrame, products_dim: DataFr
         "order_year", "order_quarter", "order_month", "ordered_on_weekend",
         "quantity", "unit_price", "discount", "net_amount",
         signed_revenue(status, "net_amount").alias("revenue"),
-        flag01(status == "RETURNED").alias("is_returned"),
-        flag01(F.col("discount") > 0).alias("has_discount"),
+        *order_flags(status, "discount"),
         "_ingested_at", "_source_file",
     )

@@ -104,6 +104,20 @@ ALL_METRICS = tuple(SIMPLE_METRICS) + tuple(RATIO_METRICS) + tuple(CUMULATIVE_ME
 ENTITY_PREFIX = "customer__"
 
 
+def _measures(df: DataFrame, model: SemanticModel, by: Sequence) -> DataFrame:
+    return df.groupBy(*by).agg(*[make().alias(name) for name, make in model.measures.items()])
+
+
+def order_measures(fact: DataFrame, by: Sequence = ()) -> DataFrame:
+    """Every order measure (count, revenue, net, quantity, discount, averages, returns) by ``by``."""
+    return _measures(fact, ORDERS, by)
+
+
+def customer_measures(dim: DataFrame, by: Sequence = ()) -> DataFrame:
+    """Every customer measure (count, total and mean lifetime value, mean recency) by ``by``."""
+    return _measures(dim, CUSTOMERS, by)
+
+
 def _model_of(metric: str) -> SemanticModel:
     if metric in SIMPLE_METRICS:
         return SIMPLE_METRICS[metric][0]

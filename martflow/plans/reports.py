@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.aggregates import int_sum, money_sum
-from martflow.functions.columns import date_diff, fiscal_year, month_start
+from martflow.functions.columns import date_diff, date_floor, fiscal_year, month_start
 from martflow.plans.gold import Warehouse
 from martflow.plans.marts import spine_end
 from martflow.plans.metrics import ORDERS, query_metrics
@@ -142,14 +142,19 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
                  money_sum("total_revenue").alias("total_revenue")))
 
 
+def revenue_trend(tables, grain: str = "month") -> DataFrame:
+    """Revenue per period beside all-time running revenue at each period's last spine day.
+
+    Periods run from the first order's period through the one holding the spine's last day.
+    """
+    out = query_metrics(tables, ["total_revenue", "cumulative_revenue"], grain=grain,
+                        where=F.col("order_date").isNotNull(), period_agg="last")
+    return out.filter(F.col("metric_time") <= date_floor(grain, F.lit(spine_end(tables.as_of))))
+
+
 def revenue_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard trend: monthly revenue beside running revenue at each month's last spine day."""
-    wh = Warehouse.from_folder(spark, folder)
-    out = query_metrics(wh.metric_tables, ["total_revenue", "cumulative_revenue"],
-                        grain="month", where=F.col("order_date").isNotNull(),
-                        period_agg="last")
-    last_month = month_start(F.lit(spine_end(wh.as_of)))
-    return out.filter(F.col("metric_time") <= last_month)
+    return revenue_trend(Warehouse.from_folder(spark, folder).metric_tables, "month")
 
 
 def executive_weekly_report_table(spark: SparkSession, folder: str) -> DataFrame:

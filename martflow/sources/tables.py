@@ -92,6 +92,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a query under ``name`` for SQL users without storing it; returns ``df``."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def replace(df: DataFrame, path: str) -> DataFrame:
     """Fully replace the table at ``path`` with ``df`` and return the table read back."""
     df.write.mode("overwrite").parquet(path)

@@ -200,3 +200,24 @@ def test_bucketed_incremental_rewrites_only_touched_buckets(spark, sf001):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     again = incremental.run_incremental_bucketed(spark, raw, "orders", root, buckets=16)
     assert again.count() == out.count()
+
+
+def test_named_helpers(spark):
+    from martflow.functions.columns import order_flags
+    from martflow.plans.metrics import customer_measures, order_measures
+    df = spark.createDataFrame([("RETURNED", 1.0), (None, None)], "s string, d double")
+    assert [tuple(r) for r in df.select(*order_flags("s", "d")).collect()] == [(1, 1), (0, 0)]
+    raw = spark.createDataFrame([("a", "f1"), ("b", "f2")], "x string, _source_file string")
+    new = spark.createDataFrame([("c", "f2"), ("d", "f3")], "x string, _source_file string")
+    assert [r["x"] for r in files.load_new_files(new, raw).collect()] == ["d"]
+    tables.as_view(raw, "raw_view_for_test")
+    assert spark.sql("SELECT count(*) FROM raw_view_for_test").first()[0] == 2
+    fact = spark.createDataFrame(
+        [(1, 10.0, 10.0, 1, 0.0, 2, 0, "A")],
+        "order_id long, revenue double, net_amount double, quantity long, discount double, "
+        "days_to_ship int, is_returned int, order_status string")
+    row = order_measures(fact).first()
+    assert row["order_count"] == 1 and row["total_revenue"] == 10.0
+    dim = spark.createDataFrame([("c1", 5.0, 3)], "customer_id string, lifetime_value double, "
+                                                   "days_since_last_order int")
+    assert customer_measures(dim).first()["customer_count"] == 1
