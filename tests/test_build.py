@@ -34,5 +34,6 @@ def test_rerun_changes_nothing_but_the_audit_trail(spark, sf001):
         assert _rows(spark.read.parquet(lay.gold(n))) == rows, n
     assert spark.read.parquet(lay.audit).count() == 6
     assert set(os.listdir(export_dir)) > files_before
-    history = spark.read.parquet(f"{root}/tables/silver/snap_customers/v000002")
+    history = spark.read.parquet(f"{root}/tables/silver/snap_customers/data")
     assert history.filter("valid_to IS NOT NULL").count() == 0
+    assert history.count() == wh.stg_customers.filter("customer_id IS NOT NULL").count()

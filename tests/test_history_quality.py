@@ -221,3 +221,19 @@ def test_named_helpers(spark):
     dim = spark.createDataFrame([("c1", 5.0, 3)], "customer_id string, lifetime_value double, "
                                                    "days_since_last_order int")
     assert customer_measures(dim).first()["customer_count"] == 1
+
+
+def test_bucketed_snapshot_equals_full_snapshot(spark, sf001):
+    from martflow.plans.gold import Warehouse
+    raw = Warehouse.from_folder(spark, sf001).raw_customers
+    loads = sorted(r[0] for r in raw.select("_ingested_at").distinct().collect() if r[0])
+    cut = loads[len(loads) // 2]
+    first_src = staging.stg_customers(raw.filter(F.col("_ingested_at") <= F.lit(cut)))
+    second_src = staging.stg_customers(raw)
+    root = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
+    history.snapshot_bucketed(spark, first_src, root, T1, buckets=8)
+    got = history.snapshot_bucketed(spark, second_src, root, T2, buckets=8)
+    full = history.scd2_snapshot(
+        history.scd2_snapshot(history.empty_history(spark, first_src.schema), first_src, T1),
+        second_src, T2)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
