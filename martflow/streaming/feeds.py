@@ -200,14 +200,20 @@ def daily_revenue(spark: SparkSession, daily_root: str) -> DataFrame:
 # ---- landing monitor ---------------------------------------------------------------------------
 
 def monitor_landing(spark: SparkSession, lines: DataFrame, deliveries_root: str,
-                    checkpoint: str) -> None:
+                    checkpoint: str, state_ttl: str = "7 days") -> None:
     """Count arriving landing files per delivery with a streaming aggregation.
 
     The aggregation state is one row per delivery (file name and arrival time); in update
     mode each micro-batch emits the changed deliveries, which replace their earlier counts.
+    All lines of a delivery share its arrival time, so an event-time watermark of
+    ``state_ttl`` on ``arrived_at`` lets Spark drop the state of long-finished deliveries;
+    their counts are already kept in the deliveries table.
     """
-    per_delivery = (lines.groupBy("file_name", "arrived_at")
-                    .agg(F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines")))
+    per_delivery = (lines.withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+                    .withWatermark("arrived_at", state_ttl)
+                    .groupBy("file_name", "arrived_at")
+                    .agg(F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"))
+                    .withColumn("arrived_at", F.col("arrived_at").cast(T.TimestampNTZType())))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = _current_before(spark, deliveries_root, batch_id + 1)

@@ -91,3 +91,23 @@ def test_ingest_stream_once_per_file(spark):
         feeds.ingest_files(spark, lines, "orders", f"{work}/raw", f"{work}/ledger", f"{work}/ck")
     rows = spark.read.parquet(f"{work}/raw").collect()
     assert [(r["order_id"], r["status"], r["_ingested_at"]) for r in rows] == [("1", "pending", a1)]
+
+
+def test_landing_monitor_over_batches(spark):
+    folder = tempfile.mkdtemp(prefix="mon-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="monw-", dir="/tmp")
+    a1, a2 = dt.datetime(2025, 1, 16, 1), dt.datetime(2025, 1, 17, 1)
+    # Made-up landing lines for the test: one file delivered twice, one products file.
+    deliveries = [
+        [("orders_a.csv", 1, "h", a1), ("orders_a.csv", 2, "x", a1), ("orders_a.csv", 3, "y", a1)],
+        [("orders_a.csv", 1, "h", a2), ("orders_a.csv", 2, "x", a2),
+         ("products_b.csv", 1, "h", a2), ("products_b.csv", 2, "p", a2)],
+    ]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, feeds.LANDING_SCHEMA).coalesce(1).write.parquet(
+            f"{folder}/d{i}")
+    for _ in range(2):
+        lines = feeds.read_stream(spark, f"{folder}/*", feeds.LANDING_SCHEMA, max_files=1)
+        feeds.monitor_landing(spark, lines, f"{work}/deliveries", f"{work}/ck")
+    got = {r["feed"]: tuple(r)[1:] for r in feeds.landing_summary(spark, f"{work}/deliveries").collect()}
+    assert got == {"orders": (2, 1, 1, 2, a2), "products": (1, 1, 0, 1, a2)}
