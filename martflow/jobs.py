@@ -318,12 +318,12 @@ def export_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly executive figures, exported as dated gzip CSV; returns the report."""
+    """Weekly executive figures, exported as dated gzip CSV; returns the exported rows read back."""
     report = executive_weekly_report_table(spark, folder)
     root = new_work_dir(spark, "exports")
-    files.export_csv(report, root, "executive_weekly_report", Warehouse.from_folder(
-        spark, folder).as_of)
-    return report
+    written = files.export_csv(report, root, "executive_weekly_report",
+                               Warehouse.from_folder(spark, folder).as_of)
+    return files.read_export(spark, written, report.schema)
 
 
 def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW,
