@@ -134,9 +134,6 @@ def current_silver(spark: SparkSession, target_root: str) -> DataFrame:
 
 # ---- live daily revenue ------------------------------------------------------------------------
 
-DAILY_STATE = ["order_date", "revenue_sum", "revenue_values", "order_count"]
-
-
 def _contribution(rows: DataFrame, sign: int) -> DataFrame:
     revenue = F.when(F.col("status") == "RETURNED", -F.col("net_amount")).otherwise(
         F.col("net_amount")).cast(MONEY)
@@ -151,45 +148,58 @@ def daily_revenue_stream(spark: SparkSession, raw: DataFrame, state_root: str, d
                          checkpoint: str) -> None:
     """Keep revenue and order counts per order day current as raw orders stream in.
 
-    The order state (one silver row per order id text, rows with a NULL id left out) is
-    upserted per micro-batch. For every order whose winning row changed, the old row's
-    contribution is subtracted from its day and the new one's added, so a return moves the
-    order's amount from plus to minus. Only the touched days change; the daily table holds
-    one row per day.
+    The order state (one silver row per order id text, rows with a NULL id left out) lives in
+    hash buckets of the order key. For micro-batch ``b``, the orders whose winning row changes
+    give day deltas (the old row's contribution subtracted, the new one's added, so a return
+    moves the order's amount from plus to minus); the deltas and the rewritten buckets are
+    both computed from the pre-batch state and staged under ``b`` before the buckets are
+    swapped in. A replayed batch that finds its staged result only redoes the swap, so the
+    day totals stay exact. Only touched buckets are rewritten; the daily figures are the sum
+    of the per-batch day deltas.
     """
+    data = f"{state_root}/data"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = staging.stage(batch.filter(F.col("order_id").isNotNull()), "orders",
-                              with_recency=True)
-        stored = _current_before(spark, state_root, batch_id + 1)
-        if stored is None:
-            changes = _contribution(delta, 1)
-            nxt = delta
-        else:
-            old = stored.join(delta.select("order_sk"), "order_sk", "left_semi")
-            nxt = upsert_keep_newer(stored, delta, "order_sk", "_recency")
-            won = delta.join(nxt.select("order_sk", "_recency"), ["order_sk", "_recency"],
-                             "left_semi")
-            replaced = old.join(won.select("order_sk"), "order_sk", "left_semi")
-            changes = _contribution(won, 1).unionByName(_contribution(replaced, -1))
-        tables.write_version(nxt, state_root, batch_id + 1)
-        day_delta = (changes.groupBy("order_date")
-                     .agg(F.sum("revenue_sum").alias("revenue_sum"),
-                          F.sum("revenue_values").alias("revenue_values"),
-                          F.sum("order_count").alias("order_count")))
-        daily = _current_before(spark, daily_root, batch_id + 1)
-        if daily is not None:
-            day_delta = (daily.unionByName(day_delta).groupBy("order_date")
-                         .agg(F.sum("revenue_sum").alias("revenue_sum"),
-                              F.sum("revenue_values").alias("revenue_values"),
-                              F.sum("order_count").alias("order_count")))
-        tables.write_version(day_delta.select(*DAILY_STATE), daily_root, batch_id + 1)
+        staged = f"{state_root}/_staged/batch={batch_id:09d}"
+        deltas_at = f"{daily_root}/batch={batch_id:09d}"
+        if not tables.exists(spark, f"{staged}/merged/_SUCCESS"):
+            delta = with_bucket(staging.stage(batch.filter(F.col("order_id").isNotNull()),
+                                              "orders", with_recency=True), "order_sk")
+            delta.write.mode("overwrite").parquet(f"{staged}/delta")
+            delta = spark.read.parquet(f"{staged}/delta")
+            if tables.exists(spark, f"{data}/_SUCCESS"):
+                touched = [r[0] for r in delta.select(BUCKET).distinct().collect()]
+                stored = spark.read.parquet(data).filter(F.col(BUCKET).isin(touched))
+                old = stored.join(delta.select("order_sk"), "order_sk", "left_semi")
+                merged = upsert_keep_newer(stored, delta, "order_id", "_recency", "order_sk")
+                won = delta.join(merged.select("order_sk", "_recency"), ["order_sk", "_recency"],
+                                 "left_semi")
+                replaced = old.join(won.select("order_sk"), "order_sk", "left_semi")
+                changes = _contribution(won, 1).unionByName(_contribution(replaced, -1))
+            else:
+                merged, changes = delta, _contribution(delta, 1)
+            (changes.groupBy("order_date")
+             .agg(F.sum("revenue_sum").alias("revenue_sum"),
+                  F.sum("revenue_values").alias("revenue_values"),
+                  F.sum("order_count").alias("order_count"))
+             .write.mode("overwrite").parquet(deltas_at))
+            (merged.select(*delta.columns).hint("rebalance", BUCKET)
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staged}/merged"))
+        swap = spark.read.parquet(f"{staged}/merged").write.mode("overwrite")
+        if tables.exists(spark, f"{data}/_SUCCESS"):
+            swap = swap.option("partitionOverwriteMode", "dynamic")
+        swap.partitionBy(BUCKET).parquet(data)
 
     run_available(raw, handle, checkpoint)
 
 
 def daily_revenue(spark: SparkSession, daily_root: str) -> DataFrame:
     """The current daily figures: revenue (NULL when no value counted) and order count."""
-    daily = tables.read_current(spark, daily_root)
+    deltas = spark.read.parquet(daily_root).drop("batch")
+    daily = (deltas.groupBy("order_date")
+             .agg(F.sum("revenue_sum").alias("revenue_sum"),
+                  F.sum("revenue_values").alias("revenue_values"),
+                  F.sum("order_count").alias("order_count")))
     return (daily.filter(F.col("order_count") != 0)
             .select("order_date",
                     F.when(F.col("revenue_values") > 0, F.col("revenue_sum"))
