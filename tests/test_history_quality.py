@@ -237,3 +237,21 @@ def test_bucketed_snapshot_equals_full_snapshot(spark, sf001):
         history.scd2_snapshot(history.empty_history(spark, first_src.schema), first_src, T1),
         second_src, T2)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_redoing_a_bucket_swap_changes_nothing(spark):
+    # Made-up silver rows for the test; the second application stands for a run redone after
+    # a failure that happened before its mark was logged.
+    cols = "k string, v string, order_sk string"
+    root = tempfile.mkdtemp(prefix="swap-", dir="/tmp")
+    base = incremental.with_bucket(spark.createDataFrame(
+        [("1", "a", "s1"), ("2", "b", "s2"), (None, "n", "s0")], cols), "order_sk", 4)
+    base.write.partitionBy(incremental.BUCKET).parquet(f"{root}/data")
+    delta = incremental.with_bucket(spark.createDataFrame(
+        [("2", "B", "s2"), ("3", "c", "s3")], cols), "order_sk", 4)
+    for attempt in range(2):
+        incremental.merge_into_buckets(
+            spark, f"{root}/data", delta, f"{root}/staged{attempt}",
+            lambda stored: incremental.upsert(stored, delta, "k", "order_sk"))
+        rows = sorted((r["k"] or "", r["v"]) for r in spark.read.parquet(f"{root}/data").collect())
+        assert rows == [("", "n"), ("1", "a"), ("2", "B"), ("3", "c")]
