@@ -604,14 +604,19 @@ FINAL_SQL.update({
 })
 
 
-def statement(name: str) -> str:
-    """The full DuckDB statement for result ``name``, over the raw tables as views."""
+def with_tables(final: str) -> str:
+    """``final`` preceded by the silver, gold and history tables as common table expressions."""
     ctes = ",\n".join(f"{n} AS ({body})" for n, body in _CHAIN)
-    final = {**FINAL_SQL, **_quality_statements()}[name].strip()
+    final = final.strip()
     if final.upper().startswith("WITH "):
         return f"WITH {ctes},\n{final[5:]}"
     return f"WITH {ctes}\n{final}"
 
 
+def statement(name: str) -> str:
+    """The full DuckDB statement for result ``name``, over the raw tables as views."""
+    return with_tables({**FINAL_SQL, **_quality_statements()}[name])
+
+
 def names() -> list[str]:
     return list(FINAL_SQL) + list(_quality_statements())
