@@ -23,6 +23,13 @@ from martflow.sources import tables
 
 #: Documents of a group that one task compares with each other or with as many others.
 _BLOCK = 1000
+#: Rows of ids and short columns, up to some 50 MB, that a join may send to every executor.
+_SMALL = 1_000_000
+
+
+def _small(stored: DataFrame) -> DataFrame:
+    """A stored table for a join: sent to every executor if it is small, else left to shuffle."""
+    return F.broadcast(stored) if stored.count() <= _SMALL else stored
 
 
 def _sketches(documents: DataFrame) -> DataFrame:
@@ -89,9 +96,9 @@ def _clusters(sketched: DataFrame, percent: int) -> DataFrame:
     shared = (bands.groupBy("band").agg(F.count("*").alias("n"), F.sum(
         F.xxhash64("doc_id") % (1 << 40)).alias("members")).where("n > 1")
         .groupBy("n", "members").agg(F.min("band").alias("band")))
-    members = tables.replace(bands.join(shared.select("band"), "band"),
-                             new_work_dir(spark, "shared-bands"))
-    members = members.join(sketched.select("doc_id", "n_shingles", "registers"), "doc_id")
+    shared = tables.replace(shared.select("band"), new_work_dir(spark, "shared-bands"))
+    members = tables.replace(bands.join(_small(shared), "band"), new_work_dir(spark, "members"))
+    members = sketched.select("doc_id", "n_shingles", "registers").join(_small(members), "doc_id")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         registers = np.stack([np.frombuffer(r, np.uint16) for r in rows["registers"]])
@@ -114,10 +121,10 @@ def _links(documents: DataFrame, clusters: DataFrame, percent: int) -> DataFrame
                        np.stack([shingles.sketch(s) for s in sets]),
                        np.array([len(s) for s in sets]), percent, linked)
 
-    members = _blocks(clusters.select(F.col("node").alias("doc_id"), "component"), "component")
-    if clusters.count() <= 1_000_000:  # up to some 50 MB; beyond, the texts are shuffled once
-        members = F.broadcast(members)
-    return (documents.select("doc_id", "text").join(members, "doc_id")
+    members = tables.replace(
+        _blocks(clusters.select(F.col("node").alias("doc_id"), "component"), "component"),
+        new_work_dir(documents.sparkSession, "clusters"))
+    return (documents.select("doc_id", "text").join(_small(members), "doc_id")
             .groupBy("component", "i", "j").applyInPandas(link, "a long, b long"))
 
 
@@ -131,16 +138,16 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     spark = documents.sparkSession
     sketched = tables.replace(_sketches(documents), new_work_dir(spark, "sketches"))
-    classes = sketched.where("print is not null").groupBy("print").agg(
-        F.min("doc_id").alias("class_id"))
-    classes = tables.replace(classes, new_work_dir(spark, "shingle-classes"))
-    single = sketched.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id")
-    clusters = components(_clusters(single, percent))
-    found = components(_links(documents, clusters, percent))
-    classes = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "class_id").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return sketched.select("doc_id", "n_shingles", "print").join(classes, "print", "left").select(
+    repeated = (sketched.where("print is not null").groupBy("print")
+                .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).where("n > 1"))
+    repeated = tables.replace(repeated.drop("n"), new_work_dir(spark, "repeated-sets"))
+    sketched = sketched.join(_small(repeated), "print", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))
+    clusters = components(_clusters(sketched.where("class_id = doc_id"), percent))
+    found = tables.replace(components(_links(documents, clusters, percent)),
+                           new_work_dir(spark, "near-duplicates"))
+    component = F.coalesce("component", "class_id")
+    return sketched.join(_small(found), F.col("class_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         (component == F.col("doc_id")).alias("kept"))
 

@@ -110,11 +110,11 @@ def band_keys(registers: np.ndarray, size: int) -> np.ndarray:
     """Hashes of groups of registers; two sets of similarity 0.85 have a key in common but for
     about one pair in 25,000.
 
-    32 bands of eight registers keep less similar sets apart. Sets of under 256 shingles fill few
+    32 bands of eight registers keep less similar sets apart. Sets of under 100 shingles fill few
     buckets, so that bands depend on each other; they get 32 bands of four registers more.
     """
     keys = []
-    for rows in (8, 4) if size < BUCKETS else (8,):
+    for rows in (8, 4) if size < 100 else (8,):
         picked = registers[_picked(32, rows)].astype(np.uint64)
         out = np.arange(rows * 1000, rows * 1000 + 32, dtype=np.uint64)
         for i in range(rows):
