@@ -70,13 +70,14 @@ def rejection_rules() -> dict[str, Column]:
     }
 
 
-def cascade_order(statistics: DataFrame, rules: dict[str, Column],
+def cascade_order(documents: DataFrame, rules: dict[str, Column],
                   sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second of work, measured on ``sample_rows`` rows.
+    """Rule names by rejections per second of work, measured on the first ``sample_rows`` ids.
 
     Without rows, the rules keep their given order.
     """
-    sample = statistics.limit(sample_rows).cache()
+    ids = [r[0] for r in documents.select("doc_id").take(sample_rows)]
+    sample = text_statistics(documents.where(F.col("doc_id").isin(ids))).cache()
     try:
         rows = sample.count()
         worth = {}
@@ -92,7 +93,7 @@ def cascade_order(statistics: DataFrame, rules: dict[str, Column],
 def _judged(documents: DataFrame, rules: dict[str, Column] | None, sample_rows: int) -> DataFrame:
     rules = rejection_rules() if rules is None else rules
     statistics = text_statistics(documents)
-    order = cascade_order(statistics, rules, sample_rows) if rules else []
+    order = cascade_order(documents, rules, sample_rows) if rules else []
     passes = reduce(lambda rest, name: F.when(rules[name], F.lit(False)).otherwise(rest),
                     reversed(order), F.lit(True))
     return statistics.withColumn("base_failed", base_failed()).withColumn(
