@@ -48,19 +48,36 @@ def _fail_unless_parsed(text: Column, parsed: Column, what: str) -> Column:
     )).otherwise(parsed)
 
 
+def time_literal(value) -> Column:
+    """A date and time without a zone, from a ``datetime``, ISO text or a column.
+
+    It goes through text: Spark reads a ``datetime`` in the time zone of the driver's machine.
+    """
+    column = value if isinstance(value, Column) else F.lit(str(value))
+    return column.cast("timestamp_ntz")
+
+
+#: Text of a decimal number, with spaces around it at most.
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def _number_text(c: ColumnLike) -> Column:
+    """The text where it spells a number, else NULL; ``NaN``, ``12d`` and hex forms are none."""
+    return F.when(_col(c).rlike(NUMBER_TEXT), trim_spaces(c))
+
+
 def strict_int(c: ColumnLike) -> Column:
     """Text to a 64-bit integer, rounding fractions half away from zero ('2.5' is 3).
 
     Text that is not a number, or does not fit, fails the job instead of becoming NULL.
     """
-    text = trim_spaces(c)
-    parsed = text.try_cast("decimal(38,0)").try_cast("bigint")
+    parsed = _number_text(c).try_cast("decimal(38,0)").try_cast("bigint")
     return _fail_unless_parsed(_col(c), parsed, "an integer")
 
 
 def strict_double(c: ColumnLike) -> Column:
     """Text to a double; text that is not a number fails the job."""
-    parsed = trim_spaces(c).try_cast("double")
+    parsed = _number_text(c).try_cast("double")
     return _fail_unless_parsed(_col(c), parsed, "a number")
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.columns import time_literal
 from martflow.operators import history, incremental, quality
 from martflow.plans import build, staging
 from martflow.plans import metrics as metric_layer
@@ -229,11 +230,11 @@ def customer_history(spark: SparkSession, raw_customers: DataFrame) -> DataFrame
     elif len(loads) == 1:
         hist = history.replay_customer_history(raw_customers)
     else:
-        before = raw_customers.filter(F.col("_ingested_at") <= F.lit(loads[1]))
+        before = raw_customers.filter(F.col("_ingested_at") <= time_literal(loads[1]))
         stored = spark.read.parquet(
             tables.write_version(history.replay_customer_history(before), root))
         source = staging.stg_customers(
-            raw_customers.filter(F.col("_ingested_at") <= F.lit(loads[0])))
+            raw_customers.filter(F.col("_ingested_at") <= time_literal(loads[0])))
         hist = history.scd2_snapshot(stored, source, loads[0])
     return spark.read.parquet(tables.write_version(hist, root))
 
@@ -308,7 +309,7 @@ def _export(spark: SparkSession, df: DataFrame, name: str, as_of, sort_by=None)
 def export_fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact as dated gzip CSV sorted by order date; return this run's files read back."""
     wh = Warehouse.from_folder(spark, folder)
-    return _export(spark, wh.fct_orders, "fct_orders", wh.as_of, sort_by="order_date")
+    return _export(spark, wh.fct_orders, "fct_orders", wh.as_of, sort_by=["order_date", "order_sk"])
 
 
 def export_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,11 +340,11 @@ def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW,
 # ---- streaming ----------------------------------------------------------------------------------
 
 def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.read_stream(spark, folder, feeds.LANDING_SCHEMA, "landing_lines.parquet")
+    return feeds.read_table_stream(spark, f"{folder}/landing_lines.parquet", feeds.LANDING_SCHEMA)
 
 
 def _raw_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return feeds.read_stream(spark, folder, raw_schema(feed), f"raw_{feed}.parquet")
+    return feeds.read_table_stream(spark, f"{folder}/raw_{feed}.parquet", raw_schema(feed))
 
 
 def stream_ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.functions.columns import parse_date
+from martflow.functions.columns import NUMBER_TEXT, parse_date, time_literal
 
 REPORT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "status"]
 
@@ -228,7 +228,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def high_water_mark(column: str = "_ingested_at") -> Column:
     """Aggregate: the latest load time, or 1900-01-01 when there is none."""
-    return F.coalesce(F.max(column), F.lit(EPOCH_MARK).cast(T.TimestampNTZType()))
+    return F.coalesce(F.max(column), time_literal(EPOCH_MARK))
 
 
 def high_water_marks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -248,7 +248,7 @@ def source_freshness(tables: Mapping[str, DataFrame], now,
     An empty or never stamped table is an error. Exactly ``warn_after`` hours passes and
     exactly ``error_after`` hours warns.
     """
-    now_c = F.lit(now).cast(T.TimestampNTZType())
+    now_c = time_literal(now)
     base = _per_table(tables, lambda: F.max("_ingested_at").alias("max_loaded_at"))
     micros = (F.unix_micros(now_c.cast("timestamp"))
               - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
@@ -272,8 +272,6 @@ def load_file_summary(raw: DataFrame, key: str = "order_id") -> DataFrame:
 
 # ---- raw-field validation --------------------------------------------------------------------
 
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-
 ORDER_NUMBER_FIELDS = ("order_id", "quantity", "unit_price", "discount")
 ORDER_DATE_FIELDS = ("order_date", "ship_date")
 

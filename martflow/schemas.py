@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, types as T
 from pyspark.sql import functions as F
 
+from martflow.functions.columns import time_literal
+
 # Feed columns in file order. Every field arrives as nullable text.
 RAW_FIELDS = {
     "customers": [
@@ -61,7 +63,7 @@ def raw_defaults(df: DataFrame, feed: str, now) -> DataFrame:
         if field.name in cols:
             out.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name == "_ingested_at":
-            out.append(F.lit(now).cast(T.TimestampNTZType()).alias(field.name))
+            out.append(time_literal(now).alias(field.name))
         elif field.name == "_source_file":
             out.append(F.lit(MANUAL_SOURCE).alias(field.name))
         else:

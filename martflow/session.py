@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,29 +28,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint directory.
 
-    On a cluster this must be set (``spark.checkpoint.dir``) to storage every executor
-    can reach. Only a local session without the setting gets a fresh local folder.
+    Without ``spark.checkpoint.dir`` it is a folder below the warehouse, which all executors
+    share as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="martflow-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

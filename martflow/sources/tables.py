@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p, _ = _fs(spark, path)
@@ -75,23 +80,6 @@ def write_version(df: DataFrame, root: str, number: int | None = None) -> str:
     return path
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
-
-    A table stored as a few large row groups is read by as many tasks as it has row groups;
-    spreading it first lets the map-side work (deduplication, parsing) use every core. A
-    table made of many files already has enough splits and is returned unchanged, so at
-    cluster scale this adds no shuffle. Round-robin repartitioning is made deterministic by
-    Spark (rows are sorted locally first), so a lost task recomputes the same split.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a query under ``name`` for SQL users without storing it; returns ``df``."""
     df.createOrReplaceTempView(name)

@@ -45,6 +45,14 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A file stream over a stored table: all part files of a folder, or the one file it is."""
+    if tables.is_folder(spark, path):
+        return read_stream(spark, path, schema)
+    folder, _, name = path.rpartition("/")
+    return read_stream(spark, folder, schema, name)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   checkpoint: str, output_mode: str = "append") -> None:
     """Process every available input through ``handler`` once, then stop."""
