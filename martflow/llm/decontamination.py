@@ -41,7 +41,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """One row per document: its number of words, the ``hit_words`` (0-based positions inside a
     benchmark window) and the distinct ``items`` (ids) whose windows occur.
 
-    NULL texts have no words. Repeated rows of one ``doc_id`` and length count as one document.
+    NULL texts have no words. Repeated rows of one ``doc_id`` and text (``text_hash``) count as one
+    document; a NULL id is an id like others.
     Items without an id mark words but are not listed. Further columns are ignored.
     """
     spark = documents.sparkSession
@@ -49,8 +50,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                             new_work_dir(spark, "benchmark-windows"))
     lengths = {r[0]: r[1] for r in listed.groupBy("length").count().collect()}  # window at most
     parts = max(1, -(-sum(lengths.values()) // broadcast_windows))
-    docs = documents.select("doc_id", word_list(lower_ascii(F.col("text")), PLAIN_WORD)
-                            .alias("words"))
+    docs = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_list(
+        lower_ascii(F.col("text")), PLAIN_WORD).alias("words"))
     sizes = sorted(lengths, reverse=True) or [window]
     hashed = listed.withColumnRenamed("window", "words")
     hashed = reduce(lambda df, n: with_window_hashes(df, "words", n, f"h{n}"), sizes, hashed)
@@ -60,7 +61,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                    F.lit(0)).alias("hash"))
     # One list holds the hashes of all lengths, each length with an entry per word.
     docs = reduce(lambda df, n: with_window_hashes(df, "words", n, f"h{n}"), sizes, docs)
-    docs = docs.select("doc_id", "words", F.size("words").alias("n_words"),
+    docs = docs.select("doc_id", "text_hash", "words", F.size("words").alias("n_words"),
                        F.posexplode_outer(F.concat(*[F.col(f"h{n}") for n in sizes])
                                           if len(sizes) > 1 else F.col(f"h{sizes[0]}"))
                        .alias("at", "hash"))
@@ -73,13 +74,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
             F.slice("words", start + 1, F.col("length")) == F.col("window")), "left")
         # The first position stays without a hit too, so that every document has a row.
         found.append(hits.where(F.col("length").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-                     .select("doc_id", "n_words", start.alias("start"), "length", "items"))
+                     .select("doc_id", "text_hash", "n_words", start.alias("start"), "length",
+                             "items"))
     spans = F.when(F.col("length").isNotNull(), F.struct("start", "length"))
-    grouped = reduce(DataFrame.unionAll, found).groupBy("doc_id", "n_words").agg(
+    grouped = reduce(DataFrame.unionAll, found).groupBy("doc_id", "text_hash", "n_words").agg(
         F.collect_set(spans).alias("spans"), F.collect_set("items").alias("items"))
     hit = F.array_distinct(F.flatten(F.transform(
         "spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
-    return grouped.select("doc_id", F.col("n_words").cast("long").alias("n_words"),
+    return grouped.select("doc_id", "text_hash", F.col("n_words").cast("long").alias("n_words"),
                           hit.alias("hit_words"),
                           F.array_distinct(F.flatten("items")).alias("items"))
 
@@ -90,18 +92,20 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     whole when more than ``drop_above`` of its words are hit. Untouched rows stay as they are;
     ``n_chars``, if there is one, follows the text."""
     hits = (find_contamination(documents, benchmark, window).where(F.size("hit_words") > 0)
-            .select(F.col("doc_id").alias("hit_id"), "hit_words", F.col("n_words").alias("hit_n")))
-    joined = documents.join(hits, documents["doc_id"] == hits["hit_id"], "left")
+            .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"),
+                    "hit_words", F.col("n_words").alias("hit_n")))
+    joined = documents.join(hits, documents["doc_id"].eqNullSafe(hits["hit_id"])
+                            & (F.xxhash64(documents["text"]) == hits["hit_text"]), "left")
     pieces = F.regexp_extract_all("text", F.lit(_WORD_WITH_GAP), F.lit(0))
     stay = F.array_except(F.sequence(F.lit(0), F.col("hit_n").cast("int") - 1), "hit_words")
-    cut = (joined.where(F.col("hit_id").isNull()
+    cut = (joined.where(F.col("hit_n").isNull()
                         | (F.size("hit_words") <= drop_above * F.col("hit_n")))
-           .withColumn("pieces", F.when(F.col("hit_id").isNotNull(), pieces)))
-    text = F.when(F.col("hit_id").isNull(), F.col("text")).otherwise(
+           .withColumn("pieces", F.when(F.col("hit_n").isNotNull(), pieces)))
+    text = F.when(F.col("hit_n").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get("pieces", i)), ""))
     cut = cut.withColumn("text", text)
     if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("hit_id").isNull(), F.col("n_chars"))
+        cut = cut.withColumn("n_chars", F.when(F.col("hit_n").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast("long")))
     return cut.select(*documents.columns)
 

@@ -116,10 +116,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as whole documents: each row of ``documents`` as often as ``mix_sources``, called
-    with ``options``, takes its first word: not at all, once or twice. ``doc_id`` must be unique."""
-    copies = mix_sources(documents, **options).where("copies > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return documents.join(copies, "doc_id").select(*[documents[c] for c in documents.columns])
+    with ``options``, takes its first word: not at all, once or twice. Rows that share a ``doc_id``,
+    or have none, are taken equally often: their average, rounded."""
+    times = (mix_sources(documents, **options).groupBy(F.col("doc_id").alias("mix_id"))
+             .agg(F.round(F.avg("copies")).cast("int").alias("mix_times")).where("mix_times > 0"))
+    return (documents.join(times, F.col("doc_id").eqNullSafe(F.col("mix_id")))
+            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
+            .select(*documents.columns))
 
 
 def _taken(place: str, block_words: int) -> str:

@@ -97,7 +97,8 @@ def _clusters(sketched: DataFrame, percent: int) -> DataFrame:
         F.xxhash64("doc_id") % (1 << 40)).alias("members")).where("n > 1")
         .groupBy("n", "members").agg(F.min("band").alias("band")))
     shared = tables.replace(shared.select("band"), new_work_dir(spark, "shared-bands"))
-    members = tables.replace(bands.join(_small(shared), "band"), new_work_dir(spark, "members"))
+    members = tables.replace(bands.join(_small(shared), "band").distinct(),  # repeated rows once
+                             new_work_dir(spark, "members"))
     members = sketched.select("doc_id", "n_shingles", "registers").join(_small(members), "doc_id")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
@@ -133,8 +134,9 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of
     ``percent`` or more. ``component_id`` is the smallest ``doc_id`` that links lead to, and only
-    that document is kept. NULL texts and texts without words are linked with nothing. ``doc_id``
-    must be unique and not NULL.
+    that document is kept. NULL texts and texts without words are linked with nothing. Rows of one
+    ``doc_id`` are one document and share its fate. Rows without an id are kept; if a document has
+    the same set, ``component_id`` names it, else it is NULL.
     """
     spark = documents.sparkSession
     sketched = tables.replace(_sketches(documents), new_work_dir(spark, "sketches"))
@@ -149,13 +151,15 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     component = F.coalesce("component", "class_id")
     return sketched.join(_small(found), F.col("class_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"))
+        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, that of the smallest id."""
-    kept = group_near_duplicates(documents, percent).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` with one document of each group of near duplicates, that of the smallest id.
+
+    Rows without an id all stay."""
+    extra = group_near_duplicates(documents, percent).where("not kept").select("doc_id")
+    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
