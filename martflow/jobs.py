@@ -60,34 +60,52 @@ REPORTS = [
 ]
 
 
-def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver orders built from all raw orders (full refresh)."""
-    return Warehouse.from_folder(spark, folder).stg_orders
+def _store_silver(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
+    return tables.replace(df, f"{root or new_work_dir(spark, 'silver')}/{name}")
 
 
-def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver customers built from all raw customers (full refresh)."""
-    return Warehouse.from_folder(spark, folder).stg_customers
+def stg_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silver orders built from all raw orders (full refresh), written under ``root``."""
+    return _store_silver(spark, Warehouse.from_folder(spark, folder).stg_orders, "stg_orders", root)
 
 
-def stg_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver products built from all raw products (full refresh)."""
-    return Warehouse.from_folder(spark, folder).stg_products
+def stg_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silver customers built from all raw customers (full refresh), written under ``root``."""
+    return _store_silver(spark, Warehouse.from_folder(spark, folder).stg_customers,
+                         "stg_customers", root)
 
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension."""
-    return Warehouse.from_folder(spark, folder).dim_customers
+def stg_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silver products built from all raw products (full refresh), written under ``root``."""
+    return _store_silver(spark, Warehouse.from_folder(spark, folder).stg_products,
+                         "stg_products", root)
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension."""
-    return Warehouse.from_folder(spark, folder).dim_products
+def _publish(wh: Warehouse, name: str, root: str | None, sort_by=None) -> DataFrame:
+    """Write a gold table, its audit row and its export under ``root``; return the table."""
+    root = root or new_work_dir(wh.spark, "warehouse")
+    lay = build.Layout(f"{root}/tables")
+    ctx = build.RunContext(run_id=f"{name}-{BUILD_NOW:%Y%m%d}", as_of=wh.as_of, now=BUILD_NOW)
+    stored, audit = build.write_gold(getattr(wh, name), name, lay, ctx)
+    files.append_audit(audit, lay.audit)
+    files.export_csv(stored, f"{root}/exports", name, wh.as_of, sort_by=sort_by)
+    return stored
 
 
-def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact."""
-    return Warehouse.from_folder(spark, folder).fct_orders
+def dim_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The customer dimension: written, audited and exported under ``root``."""
+    return _publish(Warehouse.from_folder(spark, folder), "dim_customers", root)
+
+
+def dim_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The product dimension: written, audited and exported under ``root``."""
+    return _publish(Warehouse.from_folder(spark, folder), "dim_products", root)
+
+
+def fct_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The order fact: checked against its contract, written, audited and exported under ``root``."""
+    return _publish(Warehouse.from_folder(spark, folder), "fct_orders", root,
+                    sort_by=["order_date", "order_sk"])
 
 
 # ---- quality and load bookkeeping ------------------------------------------------------------

@@ -54,10 +54,9 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str, output_mode: str = "append") -> None:
+                  checkpoint: str) -> None:
     """Process every available input through ``handler`` once, then stop."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -130,11 +129,6 @@ def upsert_stream(spark: SparkSession, raw: DataFrame, feed: str, target_root: s
     run_available(raw, handle, checkpoint)
 
 
-def _current_before(spark: SparkSession, root: str, number: int) -> DataFrame | None:
-    vs = [v for v in tables.versions(spark, root) if v < number]
-    return spark.read.parquet(tables.version_path(root, vs[-1])) if vs else None
-
-
 def current_silver(spark: SparkSession, target_root: str) -> DataFrame:
     """The silver table maintained by ``upsert_stream``, without its bookkeeping columns."""
     return spark.read.parquet(f"{target_root}/data").drop("_recency", BUCKET)
@@ -218,35 +212,25 @@ def daily_revenue(spark: SparkSession, daily_root: str) -> DataFrame:
 # ---- landing monitor ---------------------------------------------------------------------------
 
 def monitor_landing(spark: SparkSession, lines: DataFrame, deliveries_root: str,
-                    checkpoint: str, state_ttl: str = "7 days") -> None:
-    """Count arriving landing files per delivery with a streaming aggregation.
-
-    The aggregation state is one row per delivery (file name and arrival time); in update
-    mode each micro-batch emits the changed deliveries, which replace their earlier counts.
-    All lines of a delivery share its arrival time, so an event-time watermark of
-    ``state_ttl`` on ``arrived_at`` lets Spark drop the state of long-finished deliveries;
-    their counts are already kept in the deliveries table.
-    """
-    per_delivery = (lines.withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
-                    .withWatermark("arrived_at", state_ttl)
-                    .groupBy("file_name", "arrived_at")
-                    .agg(F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"))
-                    .withColumn("arrived_at", F.col("arrived_at").cast(T.TimestampNTZType())))
+                    checkpoint: str) -> None:
+    """Count the lines of arriving landing files per delivery (file name and arrival time).
 
+    Each micro-batch stores its own counts under its id, so a replay rewrites them. A delivery
+    counts however late it comes and however many micro-batches it is spread over.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = _current_before(spark, deliveries_root, batch_id + 1)
-        if before is not None:
-            batch = before.join(batch.select("file_name", "arrived_at"),
-                                ["file_name", "arrived_at"], "left_anti").unionByName(batch)
-        tables.write_version(batch, deliveries_root, batch_id + 1)
+        (batch.groupBy("file_name", "arrived_at")
+         .agg(F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines"))
+         .write.mode("overwrite").parquet(_batch_path(deliveries_root, batch_id)))
 
-    run_available(per_delivery, handle, checkpoint, output_mode="update")
+    run_available(lines, handle, checkpoint)
 
 
 def landing_summary(spark: SparkSession, deliveries_root: str) -> DataFrame:
     """Per feed: deliveries, distinct files, redelivered files, data lines of first deliveries, last arrival."""
-    d = tables.read_current(spark, deliveries_root).withColumn(
-        "feed", landing.feed_of(F.col("file_name")))
+    d = (spark.read.parquet(deliveries_root).groupBy("file_name", "arrived_at")
+         .agg(F.sum("data_lines").alias("data_lines"))
+         .withColumn("feed", landing.feed_of(F.col("file_name"))))
     per_file = (d.groupBy("feed", "file_name")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.min_by("data_lines", "arrived_at").alias("first_lines"),

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from martflow import jobs
 from martflow.plans import build
 from martflow.plans.gold import Warehouse
 
@@ -37,3 +38,14 @@ def test_rerun_changes_nothing_but_the_audit_trail(spark, sf001):
     history = spark.read.parquet(f"{root}/tables/silver/snap_customers/data")
     assert history.filter("valid_to IS NOT NULL").count() == 0
     assert history.count() == wh.stg_customers.filter("customer_id IS NOT NULL").count()
+
+
+def test_fact_job_writes_audits_and_exports(spark, sf001):
+    root = tempfile.mkdtemp(prefix="fact-", dir="/tmp")
+    fact = jobs.fct_orders(spark, sf001, root)
+    want = Warehouse.from_folder(spark, sf001).fct_orders
+    assert [(f.name, f.dataType) for f in fact.schema] == [(f.name, f.dataType) for f in want.schema]
+    assert fact.exceptAll(want).count() == 0 and fact.count() == want.count()
+    audit = spark.read.parquet(f"{root}/tables/audit/model_runs").collect()
+    assert [(r["model_name"], r["row_count"]) for r in audit] == [("fct_orders", fact.count())]
+    assert spark.read.text(f"{root}/exports/fct_orders").count() >= fact.count()

@@ -14,7 +14,10 @@ def _plan(df) -> str:
 
 
 def test_no_python_evaluation_in_core_jobs(spark, sf001):
-    for fn in (jobs.fct_orders, jobs.revenue_by_segment_month, jobs.cumulative_revenue_daily,
+    def fact(spark, folder):
+        return Warehouse.from_folder(spark, folder).fct_orders
+
+    for fn in (fact, jobs.revenue_by_segment_month, jobs.cumulative_revenue_daily,
                jobs.validate_raw_orders, jobs.customers_as_of, jobs.orphan_order_references):
         plan = _plan(fn(spark, sf001))
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",

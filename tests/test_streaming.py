@@ -111,3 +111,18 @@ def test_landing_monitor_over_batches(spark):
         feeds.monitor_landing(spark, lines, f"{work}/deliveries", f"{work}/ck")
     got = {r["feed"]: tuple(r)[1:] for r in feeds.landing_summary(spark, f"{work}/deliveries").collect()}
     assert got == {"orders": (2, 1, 1, 2, a2), "products": (1, 1, 0, 1, a2)}
+
+
+def test_landing_monitor_counts_late_and_split_deliveries(spark):
+    folder = tempfile.mkdtemp(prefix="mon-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="monw-", dir="/tmp")
+    new, old = dt.datetime(2025, 3, 1), dt.datetime(2025, 1, 1)
+    # Made-up landing lines: a delivery in two parts, and one that arrived two months before.
+    for i, rows in enumerate([[("orders_a.csv", 1, "h", new), ("orders_a.csv", 2, "x", new)],
+                              [("orders_a.csv", 3, "y", new)],
+                              [("orders_b.csv", 1, "h", old), ("orders_b.csv", 2, "z", old)]]):
+        spark.createDataFrame(rows, feeds.LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/d{i}")
+        lines = feeds.read_stream(spark, f"{folder}/*", feeds.LANDING_SCHEMA, max_files=1)
+        feeds.monitor_landing(spark, lines, f"{work}/deliveries", f"{work}/ck")
+    got = feeds.landing_summary(spark, f"{work}/deliveries").collect()
+    assert [tuple(r) for r in got] == [("orders", 2, 2, 0, 3, new)]
