@@ -55,10 +55,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     sizes = sorted(lengths, reverse=True) or [window]
     hashed = listed.withColumnRenamed("window", "words")
     hashed = reduce(lambda df, n: with_window_hashes(df, "words", n, f"h{n}"), sizes, hashed)
-    hashed = hashed.select(
+    # Stored, so that the part's filter below reads the hash and does not compute it again.
+    hashed = tables.replace(hashed.select(
         "length", F.col("words").alias("window"), "items",
         F.coalesce(*[F.when(F.col("length") == n, F.get(f"h{n}", F.lit(0))) for n in sizes],
-                   F.lit(0)).alias("hash"))
+                   F.lit(0)).alias("hash")), new_work_dir(spark, "hashed-windows"))
     # One list holds the hashes of all lengths, each length with an entry per word.
     docs = reduce(lambda df, n: with_window_hashes(df, "words", n, f"h{n}"), sizes, docs)
     docs = docs.select("doc_id", "text_hash", "words", F.size("words").alias("n_words"),
@@ -98,9 +99,12 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
                             & (F.xxhash64(documents["text"]) == hits["hit_text"]), "left")
     pieces = F.regexp_extract_all("text", F.lit(_WORD_WITH_GAP), F.lit(0))
     stay = F.array_except(F.sequence(F.lit(0), F.col("hit_n").cast("int") - 1), "hit_words")
-    cut = (joined.where(F.col("hit_n").isNull()
-                        | (F.size("hit_words") <= drop_above * F.col("hit_n")))
-           .withColumn("pieces", F.when(F.col("hit_n").isNotNull(), pieces)))
+    cut = joined.where(F.col("hit_n").isNull()
+                       | (F.size("hit_words") <= drop_above * F.col("hit_n")))
+    # The generator splits a text once. A plain column would move into the function below and split
+    # the text again for every word.
+    cut = cut.select("*", F.explode_outer(F.array(F.when(F.col("hit_n").isNotNull(), pieces)))
+                     .alias("pieces"))
     text = F.when(F.col("hit_n").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get("pieces", i)), ""))
     cut = cut.withColumn("text", text)
