@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.columns import time_literal
+from martflow.functions.aggregates import money_sum
+from martflow.functions.columns import time_literal, trim_spaces
 from martflow.operators import history, incremental, quality
+from martflow.operators.dedup import latest_per_key
 from martflow.plans import build, staging
 from martflow.plans import metrics as metric_layer
 from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
-from martflow.schemas import raw_schema
+from martflow.schemas import RAW_FIELDS, raw_schema
 from martflow.session import new_work_dir
 from martflow.sources import files, landing, tables
 from martflow.streaming import feeds
@@ -137,6 +139,11 @@ def source_freshness(spark: SparkSession, folder: str, now=FRESHNESS_NOW) -> Dat
     return quality.source_freshness(_raw(spark, folder), now)
 
 
+def freshness_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load of each raw feed, with the gap before it and how stale the feed had become."""
+    return quality.freshness_history(_raw(spark, folder))
+
+
 def validate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order fields that silver typing would reject or silently turn into NULL."""
     return quality.validate_raw_orders(Warehouse.from_folder(spark, folder).raw_orders)
@@ -272,6 +279,21 @@ def customers_as_of(spark: SparkSession, folder: str, t=AS_OF_TIME) -> DataFrame
     return history.as_of(history.replay_customer_history(raw), t)
 
 
+def orders_with_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver order with the customer's attributes as they stood on the order date."""
+    wh = Warehouse.from_folder(spark, folder)
+    return history.with_customer_at_order(wh.stg_orders, customer_history(spark, wh.raw_customers))
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How orders moved between statuses over all delivered versions, and after how many days."""
+    raw = Warehouse.from_folder(spark, folder).raw_orders.where(
+        F.col("order_id").isNotNull() & F.col("_ingested_at").isNotNull())
+    versions = latest_per_key(raw, "order_id", RAW_FIELDS["orders"], [F.col("_ingested_at")])
+    return history.status_changes(versions.select(
+        "order_id", "_ingested_at", F.upper(trim_spaces("status")).alias("status")))
+
+
 # ---- loading, exports and the whole build ----------------------------------------------------
 
 # When the waiting landing files are loaded, unless the caller passes another time.
@@ -336,6 +358,12 @@ def export_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, wh.dim_customers, "dim_customers", wh.as_of)
 
 
+def export_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the product dimension as dated gzip CSV; return this run's files read back."""
+    wh = Warehouse.from_folder(spark, folder)
+    return _export(spark, wh.dim_products, "dim_products", wh.as_of)
+
+
 def executive_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly executive figures, exported as dated gzip CSV; returns the exported rows read back."""
     report = executive_weekly_report_table(spark, folder)
@@ -443,6 +471,18 @@ def query_metrics(spark: SparkSession, folder: str,
                                       start=start, end=end)
 
 
+def sales_calendar(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The calendar, written as ``dim_date`` under ``root``, with each day's orders and revenue
+    from the stored order fact."""
+    calendar = Warehouse.from_folder(spark, folder).dim_date
+    calendar = tables.replace(calendar, f"{root or new_work_dir(spark, 'calendar')}/dim_date")
+    sales = read_table(spark, folder, "gold_fct_orders").groupBy("order_date_key").agg(
+        F.count("order_id").alias("order_count"), money_sum("revenue").alias("total_revenue"))
+    return calendar.join(sales, F.col("date_key") == F.col("order_date_key"), "left").select(
+        *calendar.columns, F.coalesce("order_count", F.lit(0)).alias("order_count"),
+        "total_revenue")
+
+
 # ---- further reports ---------------------------------------------------------------------------
 
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:

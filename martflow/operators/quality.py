@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -262,6 +262,30 @@ def source_freshness(tables: Mapping[str, DataFrame], now,
             .select("tbl", "max_loaded_at", "age_hours", "status"))
 
 
+def freshness_history(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every load of each table (``loaded_at``): its rows, the load before it, the full hours that
+    struck in between, and pass / warn / error by the exact gap. A first load has no gap."""
+    loads = None
+    for name, df in tables.items():
+        rows = (df.where(F.col("_ingested_at").isNotNull())
+                .groupBy(F.lit(name).alias("tbl"), F.col("_ingested_at").alias("loaded_at"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+        loads = rows if loads is None else loads.unionByName(rows)
+    # One row per load, so a table's window stays small.
+    before = F.lag("loaded_at").over(Window.partitionBy("tbl").orderBy("loaded_at"))
+    now, last = (F.unix_micros(F.col(c).cast("timestamp"))
+                 for c in ("loaded_at", "previous_loaded_at"))
+    hour = 3_600_000_000
+    return loads.withColumn("previous_loaded_at", before).select(
+        "tbl", "loaded_at", "rows",
+        F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("loaded_hour"),
+        "previous_loaded_at",
+        (F.floor(now / hour) - F.floor(last / hour)).cast("long").alias("hours_crossed"),
+        F.when(now - last > ERROR_AFTER_HOURS * hour, "error")
+         .when(now - last > WARN_AFTER_HOURS * hour, "warn")
+         .when(last.isNotNull(), "pass").alias("status"))
+
+
 def load_file_summary(raw: DataFrame, key: str = "order_id") -> DataFrame:
     """Per source file: rows (copies included), distinct non-NULL keys and its load time."""
     return (raw.groupBy("_source_file")
