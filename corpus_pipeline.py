@@ -20,8 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keeps one document of each group of near duplicates, from a similarity of 80% on."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def benchmark_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

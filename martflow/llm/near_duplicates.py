@@ -32,7 +32,7 @@ def _small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= _SMALL else stored
 
 
-def _sketches(documents: DataFrame) -> DataFrame:
+def _sketches(documents: DataFrame, percent: int) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for first in range(0, len(rows), 500):
@@ -43,7 +43,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
                     "doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "print": [shingles.fingerprint(s) if len(s) else None for s in sets],
                     "registers": [None if m is None else m.tobytes() for m in made],
-                    "bands": [None if m is None else shingles.band_keys(m, len(s))
+                    "bands": [None if m is None else shingles.band_keys(m, len(s), percent)
                               for m, s in zip(made, sets, strict=True)]})
 
     return documents.select("doc_id", "text").mapInPandas(
@@ -139,7 +139,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     the same set, ``component_id`` names it, else it is NULL.
     """
     spark = documents.sparkSession
-    sketched = tables.replace(_sketches(documents), new_work_dir(spark, "sketches"))
+    sketched = tables.replace(_sketches(documents, percent), new_work_dir(spark, "sketches"))
     repeated = (sketched.where("print is not null").groupBy("print")
                 .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).where("n > 1"))
     repeated = tables.replace(repeated.drop("n"), new_work_dir(spark, "repeated-sets"))

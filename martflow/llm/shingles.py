@@ -106,17 +106,27 @@ def _picked(bands: int, rows: int) -> np.ndarray:
         np.tile(np.arange(BUCKETS), (bands, 1)), axis=1)[:, :rows]
 
 
-def band_keys(registers: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of groups of registers; two sets of similarity 0.85 have a key in common but for
-    about one pair in 25,000.
+def _banding(percent: int, most: int) -> tuple[int, int]:
+    """How many bands of how many registers, up to ``most``, find sets of a similarity of
+    ``percent``."""
+    if percent >= 85:
+        return 32, most
+    return 64, next((rows for rows in range(most, 1, -1)
+                     if (1 - (percent / 100) ** rows) ** 64 < 1e-6), 1)
 
-    32 bands of eight registers keep less similar sets apart. Sets of under 100 shingles fill few
-    buckets, so that bands depend on each other; they get 32 bands of four registers more.
+
+def band_keys(registers: np.ndarray, size: int, percent: int = 85) -> np.ndarray:
+    """Hashes of groups of registers; sets of a similarity of ``percent`` or more have a key in
+    common, but for about one pair in 3,000 at 85 and one in 50,000 at 80.
+
+    Bands of up to eight registers keep less similar sets apart. Sets of under 100 shingles fill
+    few buckets, so that bands depend on each other; they get bands of up to four registers more.
     """
     keys = []
-    for rows in (8, 4) if size < 100 else (8,):
-        picked = registers[_picked(32, rows)].astype(np.uint64)
-        out = np.arange(rows * 1000, rows * 1000 + 32, dtype=np.uint64)
+    for most in (8, 4) if size < 100 else (8,):
+        bands, rows = _banding(percent, most)
+        picked = registers[_picked(bands, rows)].astype(np.uint64)
+        out = np.arange(rows * 1000, rows * 1000 + bands, dtype=np.uint64)
         for i in range(rows):
             out = _mixed((out * _STEP) ^ picked[:, i])
         keys.append(out)

@@ -58,6 +58,26 @@ def test_near_duplicates(documents, monkeypatch):
         assert {r[0]: tuple(r)[1:] for r in got} == wanted and len(got) == len(wanted)
 
 
+def test_bands_find_the_wanted_similarity():
+    random = np.random.default_rng(1)
+    missed = 0
+    for _ in range(3000):  # sets of 450 with 400 in common: a similarity of 0.8
+        values = random.integers(0, 1 << 64, 500, np.uint64)
+        a, b = (shingles.band_keys(shingles.sketch(np.sort(s)), 450, 80)
+                for s in (values[:450], values[50:]))
+        missed += not np.intersect1d(a, b).size
+    assert missed <= 1
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark, sf001):
+    words = [f"w{i}" for i in range(304)]  # 300 shingles
+    copy = [f"z{i}" if i in range(20, 300, 47) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicate_removal(spark, docs, sf001)  # 270 of 330 in common
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.group_near_duplicates(none).count() == 0
