@@ -44,6 +44,9 @@ _ENDS = {
                     ({"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}, {"table"})),
     "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 }
+#: Start tags that may stand in a head; any other one, or text, starts the body.
+_IN_HEAD = set("""base basefont bgsound head html link meta noframes noscript script style template
+    title""".split())
 _DEEPEST = 200
 
 
@@ -64,7 +67,7 @@ def parse(html: str) -> tuple[Element, str]:
     root = Element("html")
     open_now, styles, at = [root], [], 0
     for tag in iter(lambda: _TAG.search(html, at), None):
-        _add(open_now[-1], html[at:tag.start()])
+        _add_text(open_now, html[at:tag.start()])
         at, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
@@ -76,8 +79,10 @@ def parse(html: str) -> tuple[Element, str]:
                 if open_now[depth].name == "table":  # only its own end tag closes a table
                     break
             continue
-        if name == "body" and any(x.name == "head" for x in open_now):
-            del open_now[1:]
+        if name not in _IN_HEAD:
+            _end_head(open_now, name == "body")
+        elif name == "head" and open_now[-1].name != "html":  # only the first one counts
+            continue
         ended, within = _ENDS.get(name, ((), ()))
         for depth in range(len(open_now) - 1, 0, -1) if ended else ():
             if open_now[depth].name in within:
@@ -96,13 +101,25 @@ def parse(html: str) -> tuple[Element, str]:
             open_now.append(new)
         elif name not in _VOID and len(open_now) < _DEEPEST:
             open_now.append(new)
-    _add(open_now[-1], html[at:])
+    _add_text(open_now, html[at:])
     return root, "".join(styles)
 
 
-def _add(element: Element, text: str) -> None:
+def _end_head(open_now: list[Element], body: bool) -> None:
+    """Close an open head, as its end tag may be left out. What stands in an open element of the
+    head belongs to that, unless it is the ``body`` tag."""
+    for depth in (1, 2):  # in the root, or in a html tag of the page
+        if open_now[depth:] and open_now[depth].name == "head":
+            if body or len(open_now) == depth + 1:
+                del open_now[depth:]
+            return
+
+
+def _add_text(open_now: list[Element], text: str) -> None:
     if text:
-        element.children.append(unescape(text) if "&" in text else text)
+        if text.strip(" \t\n\r\f"):
+            _end_head(open_now, False)
+        open_now[-1].children.append(unescape(text) if "&" in text else text)
 
 
 def _hidden_names(styles: str) -> set[str]:

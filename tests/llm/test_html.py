@@ -8,6 +8,10 @@ PAGES = {
     "a<p>b<p>c<div>d</div>e": "a\n\nb\n\nc\n\nd\ne",
     "<head><title>T</title><style>.x{display:none}</style><body>a <b>b</b>\n c<i class='y x'>d</i>":
         "a b c",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head><meta charset=x><noscript><p>no</p></noscript> <title>T</title>\nHello <b>you</b>":
+        "Hello you",
+    "<html><head><link href=x><template>no</template><body>a<head>b</head>c": "abc",
     "<ul><li>one<li>two<ol start=3><li>in<li>side</ol></ul>after":
         "- one\n- two\n  3. in\n  4. side\n\nafter",
     "<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td colspan=2>x<br>y</table>z":
