@@ -236,9 +236,13 @@ def _render_list(element: Element, page: _Page, hidden: set[str]) -> None:
         page.add([(" " * len(mark) if i else mark) + x if x else "" for i, x in enumerate(lines)])
 
 
-def _rows(element: Element, hidden: set[str]) -> Iterator[Element]:
+def _rows(element: Element, hidden: set[str]) -> Iterator[Element | str]:
+    """Rows of a table and of its sections, and what else stands between them."""
     for child in element.children:
-        if isinstance(child, Element) and not _is_hidden(child, hidden):
+        if isinstance(child, str):
+            if child.strip(" \t\n\r\f"):
+                yield child
+        elif not _is_hidden(child, hidden):
             if child.name in ("tbody", "thead", "tfoot"):
                 yield from _rows(child, hidden)
             else:
@@ -247,10 +251,10 @@ def _rows(element: Element, hidden: set[str]) -> Iterator[Element]:
 
 def _render_table(element: Element, page: _Page, hidden: set[str]) -> None:
     """Rows with cells side by side. What stands in a table outside of cells comes before it."""
-    rows = []
+    rows, outside = [], Element("div")
     for row in _rows(element, hidden):
-        if row.name != "tr":
-            page.add(_inner(Element("div", {}, [row]), hidden))
+        if isinstance(row, str) or row.name != "tr":
+            outside.children.append(row)
             continue
         cells: list[list[str]] = []
         for cell in row.children:
@@ -263,6 +267,7 @@ def _render_table(element: Element, page: _Page, hidden: set[str]) -> None:
                 cells.append([_SPACE.sub(" ", cell.strip())])
         if any(cells):
             rows.append(cells)
+    page.add(_inner(outside, hidden))
     widths = [max((len(x) for r in rows if i < len(r) for x in r[i]), default=0)
               for i in range(max(map(len, rows), default=0))]
     for row in rows:

@@ -16,6 +16,9 @@ PAGES = {
         "- one\n- two\n  3. in\n  4. side\n\nafter",
     "<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td colspan=2>x<br>y</table>z":
         "name       n\nlong name  1\nx\ny\n\nz",
+    "<table>Note<tr><td>x</table>": "Note\nx",
+    "<table><caption>c</caption><tbody>see <b>this</b><tr><td>x</table>": "c\nsee this\nx",
+    "<table><tr><td>x</td></tr>later <i>text</i>": "later text\nx",
     "<p hidden>no</p><p style='Display: none'>no</p><script>a<b>'</p>'</script>yes<!-- no -->": "yes",
     "<pre>a\n  b</pre>1 &lt; 2 &amp; &eacute;": "a\n  b\n\n1 < 2 & é",
     "a < b and <a title='x>y'>link</a>": "a < b and link", "": "", "<p>": "", "<table><td>": "",
