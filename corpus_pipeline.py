@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Gives every document its shard and its place in it."""
+    """The documents with their texts, each with its shard and its place in it."""
     return sharding.shard_documents(docs, shards=40)
 
 

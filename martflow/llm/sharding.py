@@ -21,15 +21,17 @@ _DIMENSIONS = ("source", "lang", "length")
 _BINS = 1024
 
 
-def _points(documents: DataFrame) -> DataFrame:
-    """Sizes, checksums and positions (``at``, an array of numbers from 0 to 1)."""
-    text = F.coalesce("text", F.lit(""))
-    size = F.octet_length(text).cast("long") + ROW_BYTES
-    rows = tables.replace(documents.select(
-        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64("doc_id").alias("place"), "source", "lang",
-        F.floor(2 * F.log2(size)).alias("length")),
-        new_work_dir(documents.sparkSession, "shard-sizes"))
+def _size(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
+
+
+def _points(stored: DataFrame) -> DataFrame:
+    """Sizes and positions (``at``, an array of numbers from 0 to 1) by ``row``."""
+    size = _size("document.text")
+    rows = tables.replace(stored.select(
+        "row", size.alias("size"), "document.doc_id", F.xxhash64("document.doc_id").alias("place"),
+        "document.source", "document.lang", F.floor(2 * F.log2(size)).alias("length")),
+        new_work_dir(stored.sparkSession, "shard-sizes"))
     for i, name in enumerate(_DIMENSIONS):
         values = rows.groupBy(name).agg(F.sum("size").alias("bytes"))
         share = F.col("bytes") / F.sum("bytes").over(Window.partitionBy())
@@ -42,7 +44,7 @@ def _points(documents: DataFrame) -> DataFrame:
         rows = (rows.join(values, rows[name].eqNullSafe(F.col("value")))
                 .withColumn(f"at_{i}", F.col("first") + F.col("share") * spread)
                 .drop("value", "share", "first"))
-    return rows.select("doc_id", "size", "text_crc32", "place",
+    return rows.select("row", "size", "place",
                        F.array(*[f"at_{i}" for i in range(len(_DIMENSIONS))]).alias("at"))
 
 
@@ -88,8 +90,8 @@ def _next_node() -> Column:
 
 def shard_documents(documents: DataFrame, shards: int | None = None,
                     target_bytes: int | None = None) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot``, the document's place
-    in its shard (from 0, without gaps).
+    """``documents`` with all their columns, ``shard`` (from 0) and ``slot``, the document's place in
+    its shard (from 0, without gaps).
 
     Give the number of ``shards``, or ``target_bytes`` for a shard. Sizes are UTF-8 bytes of the
     text plus ``ROW_BYTES``; NULL texts are empty ones. Shards differ by about a document, where
@@ -97,7 +99,11 @@ def shard_documents(documents: DataFrame, shards: int | None = None,
     get a slot; no documents, no rows.
     """
     spark = documents.sparkSession
-    points = tables.replace(_points(documents), new_work_dir(spark, "shard-points"))
+    # Stored with the documents, the row id leads back to each of them, also to repeated ones.
+    stored = tables.replace(documents.select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")),
+        new_work_dir(spark, "shard-documents"))
+    points = tables.replace(_points(stored), new_work_dir(spark, "shard-points"))
     if shards is None:
         total = points.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
@@ -130,12 +136,15 @@ def shard_documents(documents: DataFrame, shards: int | None = None,
     numbers = F.broadcast(spark.createDataFrame([(n["node"], n["first"]) for n in leaves],
                                                 "node long, shard int"))
     placed = rows.join(numbers, "node").withColumn("one", F.lit(1).cast("long"))
-    return with_running_start(placed, "shard", "place", "one", "slot").select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
+    slots = with_running_start(placed, "shard", "place", "one", "slot")
+    return stored.join(slots.select("row", "shard", "slot"), "row").select(
+        "document.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Shard and slot of every document of the folder's ``documents``."""
     placed = shard_documents(spark.read.parquet(f"{folder}/documents.parquet"), shards)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    return placed.select("doc_id", _size("text").alias("size"), checksum.alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -152,8 +152,9 @@ def test_passages_are_maximal():
         (1, 2, 1.0), (7, 10, 5.5), (19, 20, 1.0)]
 
 
-def test_shards(documents):
-    rows = sharding.shard_documents(documents, 7).collect()
+def test_shards(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sharding.document_shards(spark, str(tmp_path), 7).collect()
     size, slots = Counter(), defaultdict(list)
     for r in rows:
         size[r["shard"]] += r["size"]
@@ -168,6 +169,14 @@ def test_shards(documents):
     assert max(size.values()) - min(size.values()) < 2 * largest
 
 
+def test_shards_hold_whole_documents(documents):
+    twice = documents.unionByName(documents.withColumn("text", F.upper("text")))
+    placed = sharding.shard_documents(twice, 7)
+    assert placed.columns == [*documents.columns, "shard", "slot"]
+    assert Counter(map(tuple, placed.drop("shard", "slot").collect())) == Counter(
+        map(tuple, twice.collect()))
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = docs
@@ -175,4 +184,5 @@ def test_pipeline(spark, sf001):
         kept = stage(spark, kept, sf001)
         assert kept.columns == docs.columns, name
         assert kept.count() > 0.5 * docs.count(), name
-    assert corpus_pipeline.run(spark, sf001).count() == kept.count()
+    done = corpus_pipeline.run(spark, sf001)
+    assert done.count() == kept.count() and done.columns == [*docs.columns, "shard", "slot"]
