@@ -9,6 +9,7 @@ states between runs are chosen from these sums, and then every run finds its own
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -75,6 +76,7 @@ def _packed(steps: turns.Steps) -> bytes:
     return np.array(steps, np.int64).tobytes()
 
 
+@lru_cache(maxsize=10_000)
 def _unpacked(packed: bytes) -> turns.Steps:
     return tuple(tuple(map(tuple, s)) for s in np.frombuffer(packed, np.int64).reshape(4, 4, 2).tolist())
 
@@ -89,11 +91,12 @@ def _with_states(runs: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            out = []
             for packed, runs, ends in zip(rows["steps"], rows["run"], rows["end"], strict=True):
                 states = [0, *turns.crossings([_unpacked(p) for p in packed], 0, turns.AT_END)]
-                yield pd.DataFrame({"run": runs, "from": states[:-1], "to": states[1:],
-                                    "before": ["", *ends[:-1]],
-                                    "last": np.arange(1, len(runs) + 1) == len(runs)})
+                last = [False] * (len(runs) - 1) + [True]
+                out += zip(runs, states[:-1], states[1:], ["", *ends[:-1]], last, strict=True)
+            yield pd.DataFrame(out, columns=["run", "from", "to", "before", "last"])
 
     # A run of one conversation only is its own first and last: "conv_id" stays on this side.
     sums = runs.select("run", "codes").mapInPandas(sum_up, "run long, end string, steps binary")

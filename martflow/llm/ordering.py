@@ -14,9 +14,10 @@ def stored_in_order(rows: DataFrame, order: list[str], slot: str = "slot") -> Da
 
     Rows are dealt to tasks by ranges of ``order`` and sorted there. The upper bits of ``slot``
     (from bit 33 on) are the task, the lower ones count its rows, so there are gaps between tasks.
-    ``rows`` is read twice, once to find the ranges: pass short rows. Range limits go through the
-    driver, so keep the order columns short too.
+    Rows are stored before that, as the ranges take a reading of their own. Range limits go through
+    the driver, so keep the order columns short.
     """
+    rows = tables.replace(rows, new_work_dir(rows.sparkSession, "unordered"))
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return tables.replace(ranged.withColumn(slot, F.monotonically_increasing_id()),
                           new_work_dir(rows.sparkSession, "in-order"))
