@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from martflow.functions.aggregates import money_sum
 from martflow.functions.columns import time_literal, trim_spaces
-from martflow.operators import history, incremental, quality
+from martflow.operators import history, quality
 from martflow.operators.dedup import latest_per_key
-from martflow.plans import build, staging
+from martflow.plans import build, silver, staging
 from martflow.plans import metrics as metric_layer
 from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
@@ -212,17 +212,16 @@ def _last_two_loads(raw: DataFrame) -> list:
 
 
 def replay_incremental(spark: SparkSession, raw: DataFrame, feed: str) -> DataFrame:
-    """Silver ``feed`` after one incremental run per load, ending with a real stored-table run.
+    """Silver ``feed`` after one incremental run per load.
 
-    The state after every load but the last is computed in one pass and stored as a table
-    version; the last load then goes through an actual incremental run against it (mark,
-    filter, dedup, typing, schema alignment, upsert, new version).
+    What all runs but the last add to the stored table is computed in one pass; the last load then goes
+    through an actual incremental run.
     """
     loads = _last_two_loads(raw)
     root = new_work_dir(spark, f"silver-{feed}")
     if len(loads) == 2:
-        tables.write_version(incremental.replay_state(raw, feed, until=loads[1]), root)
-    return incremental.run_incremental(spark, raw, feed, root)
+        silver.replay_runs(spark, raw.filter(F.col("_ingested_at") <= time_literal(loads[1])), feed, root)
+    return silver.run_incremental(spark, raw, feed, root)
 
 
 def incremental_stg_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,42 +301,46 @@ LOAD_NOW = dt.datetime(2025, 1, 23, 6, 0, 0)
 BUILD_NOW = dt.datetime(2025, 1, 15, 12, 0, 0)
 
 
-def load_feed_files(spark: SparkSession, folder: str, feed: str, now=LOAD_NOW) -> DataFrame:
-    """Load the waiting ``feed`` landing files into a raw table; return the rows appended."""
-    work = new_work_dir(spark, f"load-{feed}")
+def load_feed_files(spark: SparkSession, folder: str, feed: str, now=LOAD_NOW,
+                    root: str | None = None) -> DataFrame:
+    """Load the waiting ``feed`` landing files into a raw table; return the rows appended.
+
+    Raw table and ledger lie under ``root``: a later load there skips every file it has seen.
+    """
+    root = root or new_work_dir(spark, f"load-{feed}")
     lines = read_table(spark, folder, "landing_lines")
-    return files.load_raw(spark, lines, feed, now, f"{work}/raw_{feed}", f"{work}/ledger")
+    return files.load_raw(spark, lines, feed, now, f"{root}/raw_{feed}", f"{root}/ledger_{feed}")
 
 
-def load_order_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_order_files(spark: SparkSession, folder: str, now=LOAD_NOW, root: str | None = None) -> DataFrame:
     """Raw orders rows from the waiting orders files, once per file name, bad files rejected."""
-    return load_feed_files(spark, folder, "orders")
+    return load_feed_files(spark, folder, "orders", now, root)
 
 
-def load_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_customer_files(spark: SparkSession, folder: str, now=LOAD_NOW,
+                        root: str | None = None) -> DataFrame:
     """Raw customers rows from the waiting customers files, once per file name."""
-    return load_feed_files(spark, folder, "customers")
+    return load_feed_files(spark, folder, "customers", now, root)
 
 
-def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_product_files(spark: SparkSession, folder: str, now=LOAD_NOW,
+                       root: str | None = None) -> DataFrame:
     """Raw products rows from the waiting products files, once per file name."""
-    return load_feed_files(spark, folder, "products")
+    return load_feed_files(spark, folder, "products", now, root)
 
 
-def daily_orders_increment(spark: SparkSession, folder: str, now=LOAD_NOW) -> DataFrame:
+def daily_orders_increment(spark: SparkSession, folder: str, now=LOAD_NOW,
+                           root: str | None = None) -> DataFrame:
     """The daily cycle: load waiting orders files into raw orders, then upsert them into silver.
 
-    Silver is kept in hash buckets of the order key; the run rewrites only the buckets that
-    the loaded rows fall into.
+    Silver, the loaded rows and the ledger lie under ``root``. The upsert writes only the new rows.
     """
-    wh = Warehouse.from_folder(spark, folder)
-    work = new_work_dir(spark, "daily-orders")
-    silver_root = f"{work}/stg_orders"
-    incremental.run_incremental_bucketed(spark, wh.raw_orders, "orders", silver_root)
-    lines = read_table(spark, folder, "landing_lines")
-    files.load_raw(spark, lines, "orders", now, f"{work}/raw_orders", f"{work}/ledger")
-    raw = wh.raw_orders.unionByName(files.read_loads(spark, f"{work}/raw_orders"))
-    return incremental.run_incremental_bucketed(spark, raw, "orders", silver_root)
+    raw = Warehouse.from_folder(spark, folder).raw_orders
+    root = root or new_work_dir(spark, "daily-orders")
+    silver.run_incremental(spark, raw, "orders", f"{root}/stg_orders")
+    load_order_files(spark, folder, now, root)
+    raw = raw.unionByName(files.read_loads(spark, f"{root}/raw_orders"))
+    return silver.run_incremental(spark, raw, "orders", f"{root}/stg_orders")
 
 
 def _export(spark: SparkSession, df: DataFrame, name: str, as_of, sort_by=None) -> DataFrame:
@@ -373,11 +376,15 @@ def executive_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_export(spark, written, report.schema)
 
 
-def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW,
-                      run_id: str = "run-0001") -> DataFrame:
-    """Run the whole build from the raw tables; return the audit rows of this run."""
+def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW, run_id: str = "run-0001",
+                      root: str | None = None) -> DataFrame:
+    """Run the whole build from the raw tables; return the audit rows of this run.
+
+    Tables and exports lie under ``root``. Where an earlier build has left silver tables, only rows
+    loaded since are added to them.
+    """
     wh = Warehouse.from_folder(spark, folder)
-    work = new_work_dir(spark, "warehouse")
+    work = root or new_work_dir(spark, "warehouse")
     ctx = build.RunContext(run_id=run_id, as_of=wh.as_of, now=now)
     return build.run_build(spark, wh.raw_orders, wh.raw_customers, wh.raw_products,
                            f"{work}/tables", f"{work}/exports", ctx)
@@ -402,10 +409,7 @@ def stream_ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     for _ in range(2):
         feeds.ingest_files(spark, _landing_stream(spark, folder), feed, f"{work}/raw",
                            f"{work}/ledger", f"{work}/checkpoint")
-    out = files.read_loads(spark, f"{work}/raw")
-    if out is None:
-        return spark.createDataFrame([], raw_schema(feed))
-    return out.drop("batch")
+    return feeds.ingested_rows(spark, feed, f"{work}/raw", f"{work}/ledger")
 
 
 def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +428,7 @@ def stream_upsert(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     for _ in range(2):
         feeds.upsert_stream(spark, _raw_stream(spark, folder, feed), feed, f"{work}/silver",
                             f"{work}/checkpoint")
-    return feeds.current_silver(spark, f"{work}/silver")
+    return feeds.current_silver(spark, f"{work}/silver", feed)
 
 
 def stream_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:

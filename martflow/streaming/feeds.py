@@ -24,6 +24,8 @@ from martflow.operators.incremental import (
     with_bucket,
 )
 from martflow.plans import staging
+from martflow.plans.silver import silver_table
+from martflow.schemas import raw_schema
 from martflow.sources import landing, tables
 
 LANDING_SCHEMA = T.StructType([
@@ -83,55 +85,63 @@ def ingest_files(spark: SparkSession, lines: DataFrame, feed: str, raw_root: str
                  ledger_root: str, checkpoint: str) -> None:
     """Append each newly arrived ``feed`` file to the raw table exactly once.
 
-    ``lines`` is a stream of landing lines (whole deliveries per input file). Each file name
-    counts once, at its earliest delivery; its rows are stamped with that delivery's arrival
-    time. Redelivered and malformed files add no rows. Rows and ledger entries of micro-batch
-    ``b`` go to ``.../batch=b``, so a replayed batch overwrites its own output.
+    ``lines`` is a stream of landing lines; a delivery may be spread over any number of micro-batches.
+    Micro-batch ``b`` stores its rows and an entry for every delivery it saw under ``.../batch=b``, so a
+    replayed batch overwrites its own output. Rows that can never count are not stored: those of files
+    already found malformed or first delivered before. Read the table with ``ingested_rows``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger = _read_before(spark, ledger_root, batch_id)
-        rows, entries = landing.load_feed_lines(batch, feed, F.col("arrived_at"), ledger)
+        rows, entries = landing.delivery_parts(batch, feed)
         entries.write.mode("overwrite").parquet(_batch_path(ledger_root, batch_id))
-        rows.write.mode("overwrite").parquet(_batch_path(raw_root, batch_id))
+        known = _read_before(spark, ledger_root, batch_id + 1)
+        _of_deliveries(rows, landing.counted_deliveries(known)).write.mode("overwrite").parquet(
+            _batch_path(raw_root, batch_id))
 
     run_available(lines, handle, checkpoint)
 
 
+def _of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    same = ((F.col("_source_file") == F.col("file_name"))
+            & (F.col("_ingested_at") == F.col("arrived_at")))
+    return rows.join(deliveries, same, "left_semi")
+
+
+def ingested_rows(spark: SparkSession, feed: str, raw_root: str, ledger_root: str) -> DataFrame:
+    """The raw rows that ``ingest_files`` has loaded so far.
+
+    A later part of a delivery may turn out malformed, and an earlier delivery may come later: the
+    entries of all micro-batches decide which rows count.
+    """
+    everything = 1 << 62
+    rows = _read_before(spark, raw_root, everything)
+    if rows is None:
+        return spark.createDataFrame([], raw_schema(feed))
+    entries = _read_before(spark, ledger_root, everything)
+    return _of_deliveries(rows, landing.counted_deliveries(entries))
+
+
 # ---- silver upserts -----------------------------------------------------------------------------
 
 def upsert_stream(spark: SparkSession, raw: DataFrame, feed: str, target_root: str,
                   checkpoint: str) -> None:
     """Carry a stream of raw rows into a silver table, one upsert per micro-batch.
 
-    Each micro-batch is deduplicated and typed like the full build, then merged: per key, the
-    stored and incoming rows compete in the same recency order as the deduplication, so the
-    result never depends on how rows were split into batches, and replaying a batch changes
-    nothing. The table is kept in hash buckets of the stored key; a micro-batch rewrites only
-    the buckets its rows fall into (staged under the batch id, then swapped in).
+    Each micro-batch is deduplicated and typed like the full build and added to the table as the rows
+    of its batch id. Per key, readers take the row that wins in the order of the deduplication, so
+    the result does not depend on how rows were split into batches. A replayed batch replaces its
+    own rows, those without a key included.
     """
-    key, match = staging.KEYS[feed], staging.MERGE_KEYS[feed]
-    data = f"{target_root}/data"
+    table = silver_table(spark, feed, target_root, by_recency=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = with_bucket(staging.stage(batch, feed, with_recency=True), match)
-        staged = f"{target_root}/_staged/batch={batch_id:09d}"
-        if not tables.exists(spark, f"{data}/_SUCCESS"):
-            delta.write.mode("overwrite").parquet(f"{staged}/delta")
-            (spark.read.parquet(f"{staged}/delta").hint("rebalance", BUCKET)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(data))
-            return
-        delta.write.mode("overwrite").parquet(f"{staged}/delta")
-        delta = spark.read.parquet(f"{staged}/delta")
-        merge_into_buckets(spark, data, delta, f"{staged}/merged",
-                           lambda stored: upsert_keep_newer(stored, delta, key, "_recency",
-                                                            match))
+        table.write_run(staging.stage(batch, feed, with_recency=True), batch_id)
 
     run_available(raw, handle, checkpoint)
 
 
-def current_silver(spark: SparkSession, target_root: str) -> DataFrame:
-    """The silver table maintained by ``upsert_stream``, without its bookkeeping columns."""
-    return spark.read.parquet(f"{target_root}/data").drop("_recency", BUCKET)
+def current_silver(spark: SparkSession, target_root: str, feed: str = "orders") -> DataFrame:
+    """The silver table maintained by ``upsert_stream``, without its bookkeeping column."""
+    return silver_table(spark, feed, target_root, by_recency=True).rows().drop("_recency")
 
 
 # ---- live daily revenue ------------------------------------------------------------------------

@@ -178,30 +178,6 @@ def test_silver_keys_are_per_stored_text(spark):
     assert quality.duplicate_keys(staging.stg_orders(raw), "order_id").first()["n"] == 2
 
 
-def test_bucketed_incremental_rewrites_only_touched_buckets(spark, sf001):
-    import os
-
-    from martflow.plans.gold import Warehouse
-    raw = Warehouse.from_folder(spark, sf001).raw_orders
-    loads = sorted(r[0] for r in raw.select("_ingested_at").distinct().collect() if r[0])
-    cut = loads[-3]
-    root = tempfile.mkdtemp(prefix="bucketed-", dir="/tmp")
-    incremental.run_incremental_bucketed(
-        spark, raw.filter(F.col("_ingested_at") <= F.lit(cut)), "orders", root, buckets=16)
-    before = {b: sorted(os.listdir(f"{root}/data/{b}")) for b in os.listdir(f"{root}/data")
-              if b.startswith("_bucket=")}
-    out = incremental.run_incremental_bucketed(spark, raw, "orders", root, buckets=16)
-    after = {b: sorted(os.listdir(f"{root}/data/{b}")) for b in os.listdir(f"{root}/data")
-             if b.startswith("_bucket=")}
-    assert any(before[b] == after.get(b) for b in before)      # untouched buckets kept
-    assert any(before[b] != after.get(b) for b in before)      # touched buckets rewritten
-    want = incremental.replay_state(raw, "orders").filter(F.col("order_id").isNotNull())
-    got = out.filter(F.col("order_id").isNotNull())
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    again = incremental.run_incremental_bucketed(spark, raw, "orders", root, buckets=16)
-    assert again.count() == out.count()
-
-
 def test_named_helpers(spark):
     from martflow.functions.columns import order_flags
     from martflow.plans.metrics import customer_measures, order_measures

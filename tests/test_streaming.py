@@ -126,3 +126,43 @@ def test_landing_monitor_counts_late_and_split_deliveries(spark):
         feeds.monitor_landing(spark, lines, f"{work}/deliveries", f"{work}/ck")
     got = feeds.landing_summary(spark, f"{work}/deliveries").collect()
     assert [tuple(r) for r in got] == [("orders", 2, 2, 0, 3, new)]
+
+
+def _ingest(spark, deliveries):
+    """Raw rows after each part of ``deliveries`` has come in a micro-batch of its own."""
+    folder = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="ing-", dir="/tmp")
+    seen = []
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, feeds.LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/d{i}")
+        lines = feeds.read_stream(spark, f"{folder}/*", feeds.LANDING_SCHEMA, max_files=1)
+        feeds.ingest_files(spark, lines, "orders", f"{work}/raw", f"{work}/ledger", f"{work}/ck")
+        got = feeds.ingested_rows(spark, "orders", f"{work}/raw", f"{work}/ledger").collect()
+        seen.append(sorted((r["order_id"], r["_ingested_at"]) for r in got))
+    return seen
+
+
+def test_split_deliveries_load_whole_or_not_at_all(spark):
+    t1, t2 = dt.datetime(2025, 1, 16, 1), dt.datetime(2025, 1, 17, 1)
+    # Made-up lines: file a comes in three parts, b turns out malformed in its second part, c has only a
+    # header at first and is delivered again with a row, and a's second delivery comes in between.
+    good = "{},C,P,2025-01-15,,pending,1,2,0,x"
+    seen = _ingest(spark, [
+        [("orders_a.csv", 1, "h", t1), ("orders_a.csv", 2, good.format(1), t1),
+         ("orders_b.csv", 2, good.format(7), t1), ("orders_c.csv", 1, "h", t1)],
+        [("orders_a.csv", 3, good.format(2), t1), ("orders_b.csv", 3, "too,short", t1)],
+        [("orders_a.csv", 2, good.format(8), t2), ("orders_c.csv", 2, good.format(9), t2)],
+        [("orders_a.csv", 4, good.format(3), t1), ("orders_b.csv", 4, good.format(6), t1)],
+    ])
+    assert seen == [[("1", t1), ("7", t1)], [("1", t1), ("2", t1)], [("1", t1), ("2", t1)],
+                    [("1", t1), ("2", t1), ("3", t1)]]
+
+
+def test_replayed_batch_adds_no_row_without_a_key(spark):
+    work = tempfile.mkdtemp(prefix="up-", dir="/tmp")
+    folder = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    _files(spark, folder, BATCHES[:2])
+    for checkpoint in ("first", "again"):  # a new checkpoint makes the stream repeat all its batches
+        feeds.upsert_stream(spark, _stream(spark, folder), "orders", f"{work}/silver",
+                            f"{work}/{checkpoint}")
+        assert feeds.current_silver(spark, f"{work}/silver").where("order_id is null").count() == 1
