@@ -176,9 +176,15 @@ def month_start(d: ColumnLike) -> Column:
     return F.trunc(_col(d), "month")
 
 
+_SECONDS = {"hour": 3600, "minute": 60, "second": 1}
+
+
 def date_floor(part: str, d: ColumnLike) -> Column:
-    """Truncate a date to day, week (Monday), month, quarter or year, keeping the date type."""
+    """Truncate to day, week (Monday), month, quarter or year, as a date, or to hour, minute or second,
+    as a time without zone."""
     part = part.lower()
+    if part in _SECONDS:
+        return F.date_trunc(part, _col(d)).cast("timestamp_ntz")
     if part == "day":
         return _col(d).cast("date")
     if part == "week":
@@ -192,10 +198,13 @@ def date_diff(part: str, start: ColumnLike, end: ColumnLike) -> Column:
     """Calendar boundaries of ``part`` crossed from start to end (may be negative).
 
     January 31 to February 1 is one month; the same pair is 0 in quarters if both fall
-    in the same quarter.
+    in the same quarter. 10:59 to 11:00 is one hour.
     """
     s, e = _col(start), _col(end)
     part = part.lower()
+    if part in _SECONDS:
+        at = [F.floor(F.unix_seconds(x.cast("timestamp")) / _SECONDS[part]) for x in (s, e)]
+        return at[1] - at[0]
     if part == "day":
         return F.datediff(e, s)
     if part == "week":

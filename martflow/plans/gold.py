@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.functions.columns import price_tier
 from martflow.plans import marts, staging
 from martflow.plans.metrics import MetricTables
 from martflow.session import configure
@@ -84,9 +86,23 @@ class Warehouse:
         return marts.fct_orders(self.stg_orders, self.dim_customers, self.dim_products,
                                 self.dim_date)
 
+    def order_facts(self, joined: Collection[str]) -> DataFrame:
+        """The order fact without the joined columns that aren't named: their tables aren't read.
+
+        Value tiers need every customer's orders; all other attributes come from silver.
+        """
+        customers = self.dim_customers if "customer_value_tier" in joined else self.stg_customers
+        products = self.stg_products.withColumn("price_tier", price_tier("list_price"))
+        return marts.fct_orders(self.stg_orders, customers, products, self.dim_date, joined)
+
+    def customer_attributes(self, names: Collection[str]) -> DataFrame:
+        """Customers with at least the columns ``names``, from silver if it has them all."""
+        return self.stg_customers if set(names) <= set(self.stg_customers.columns) else self.dim_customers
+
     @property
     def metric_tables(self) -> MetricTables:
-        return MetricTables(self.fct_orders, self.dim_customers, self.as_of)
+        return MetricTables(self.fct_orders, self.dim_customers, self.as_of, self.order_facts,
+                            self.customer_attributes)
 
     def stored(self, root: str, names=("stg_orders", "stg_customers", "stg_products",
                                        "dim_date", "dim_customers", "dim_products",

@@ -11,6 +11,7 @@ and otherwise splits skewed partitions of the fact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,43 +189,53 @@ def dim_products(products: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+#: Fact columns that come from a customer, a product or the calendar.
+FACT_FROM = {
+    "customer": ("customer_sk", "customer_segment", "customer_value_tier"),
+    "product": ("product_sk", "product_category", "product_subcategory", "product_price_tier"),
+    "calendar": ("order_date_key", "order_year", "order_quarter", "order_month", "ordered_on_weekend"),
+}
+
+
 def fct_orders(orders: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
-               calendar: DataFrame) -> DataFrame:
+               calendar: DataFrame, joined: Collection[str] | None = None) -> DataFrame:
     """One row per silver order with dimension keys, copied attributes, signed revenue and flags.
 
-    Joins match natural keys exactly; unmatched attributes stay NULL.
+    Joins match natural keys exactly; unmatched attributes stay NULL. ``joined`` names the columns of
+    ``FACT_FROM`` that are wanted, by default all: sources of none of them are not read, and need no
+    columns but these.
     """
-    cust = customers_dim.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", "customer_sk", "customer_segment",
-        F.col("value_tier").alias("customer_value_tier"))
-    prod = products_dim.filter(F.col("product_id").isNotNull()).select(
-        "product_id", "product_sk",
-        F.col("category").alias("product_category"),
-        F.col("subcategory").alias("product_subcategory"),
-        F.col("price_tier").alias("product_price_tier"))
-    cal = F.broadcast(calendar.select(
-        F.col("date_day").alias("_cal_day"),
-        F.col("date_key").alias("order_date_key"),
-        F.col("year_num").alias("order_year"),
-        F.col("quarter_name").alias("order_quarter"),
-        F.col("month_short_name").alias("order_month"),
-        F.col("is_weekend").alias("ordered_on_weekend")))
-    joined = (orders
-              .join(cust, "customer_id", "left")
-              .join(prod, "product_id", "left")
-              .join(cal, F.col("order_date") == F.col("_cal_day"), "left"))
+    wanted = set().union(*FACT_FROM.values()) if joined is None else set(joined)
+    sources = {
+        "customer": (customers_dim, "customer_id", {"customer_value_tier": "value_tier"}),
+        "product": (products_dim, "product_id", {
+            "product_category": "category", "product_subcategory": "subcategory",
+            "product_price_tier": "price_tier"}),
+        "calendar": (calendar, "date_day", {
+            "order_date_key": "date_key", "order_year": "year_num", "order_quarter": "quarter_name",
+            "order_month": "month_short_name", "ordered_on_weekend": "is_weekend"}),
+    }
+    rows = orders
+    for name, (source, key, stored_as) in sources.items():
+        columns = [c for c in FACT_FROM[name] if c in wanted]
+        if not columns:
+            continue
+        side = source.filter(F.col(key).isNotNull()).select(
+            F.col(key).alias("_key"), *[F.col(stored_as.get(c, c)).alias(c) for c in columns])
+        if name == "calendar":
+            side, key = F.broadcast(side), "order_date"
+        rows = rows.join(side, F.col(key) == F.col("_key"), "left").drop("_key")
     status = F.col("status")
-    return joined.select(
+    out = rows.select(
+        *[c for c in set().union(*FACT_FROM.values()) if c in wanted],
         surrogate_key("order_id").alias("order_sk"),
-        "order_id", "customer_sk", "product_sk", "order_date_key",
+        "order_id",
         status.alias("order_status"),
         "region", "order_date", "ship_date",
         F.datediff(F.col("ship_date"), F.col("order_date")).alias("days_to_ship"),
-        "customer_segment", "customer_value_tier",
-        "product_category", "product_subcategory", "product_price_tier",
-        "order_year", "order_quarter", "order_month", "ordered_on_weekend",
         "quantity", "unit_price", "discount", "net_amount",
         signed_revenue(status, "net_amount").alias("revenue"),
         *order_flags(status, "discount"),
         "_ingested_at", "_source_file",
     )
+    return out.select(*[f.name for f in FCT_ORDERS_CONTRACT if f.name in out.columns])

@@ -22,7 +22,7 @@ before the two are joined, so nothing fans out. Rules:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.aggregates import MONEY, int_sum, money_avg, money_sum, ratio
 from martflow.functions.columns import date_floor
-from martflow.plans.marts import SPINE_START, as_date, spine_end
+from martflow.plans.marts import FACT_FROM, SPINE_START, as_date, spine_end
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -102,6 +102,8 @@ CUMULATIVE_METRICS = {"cumulative_revenue": "total_revenue"}
 ALL_METRICS = tuple(SIMPLE_METRICS) + tuple(RATIO_METRICS) + tuple(CUMULATIVE_METRICS)
 
 ENTITY_PREFIX = "customer__"
+#: Order dimensions that are joined from other tables.
+JOINED = frozenset(c for columns in FACT_FROM.values() for c in columns)
 
 
 def _measures(df: DataFrame, model: SemanticModel, by: Sequence) -> DataFrame:
@@ -136,11 +138,6 @@ def _check_dims(model: SemanticModel, by: Sequence[str]) -> None:
             raise ValueError(f"dimension {d!r} is not available to the {model.name} model")
 
 
-def _entity_columns(by: Sequence[str], where_cols: Sequence[str]) -> list[str]:
-    names = [*by, *where_cols]
-    return sorted({n for n in names if n.startswith(ENTITY_PREFIX)})
-
-
 def with_customer_attributes(fact: DataFrame, dim_customers: DataFrame,
                              attributes: Sequence[str]) -> DataFrame:
     """Add ``customer__<attr>`` columns to the fact through its ``customer_sk`` (many-to-one)."""
@@ -162,11 +159,27 @@ def _date_range(df: DataFrame, axis: str, start, end) -> DataFrame:
 
 @dataclass
 class MetricTables:
-    """The gold tables metric queries read, plus the ``as_of`` date that ends the spine."""
+    """The gold tables metric queries read, plus the ``as_of`` date that ends the spine.
+
+    Where the tables are not stored but built by the query, ``order_facts`` and
+    ``customer_attributes`` give them with no more columns than those named, to save joins.
+    """
 
     fct_orders: DataFrame
     dim_customers: DataFrame
     as_of: dt.date
+    order_facts: Callable[[Collection[str]], DataFrame] | None = None
+    customer_attributes: Callable[[Collection[str]], DataFrame] | None = None
+
+    def facts_for(self, columns: Collection[str]) -> DataFrame:
+        """The order fact with at least ``columns``, of which some are the customer's (see ``by``)."""
+        attributes = {c[len(ENTITY_PREFIX):] for c in columns if c.startswith(ENTITY_PREFIX)}
+        wanted = {c for c in columns if c in JOINED} | ({"customer_sk"} if attributes else set())
+        fact = self.order_facts(wanted) if self.order_facts else self.fct_orders
+        customers = self.dim_customers
+        if attributes and self.customer_attributes:
+            customers = self.customer_attributes({"customer_sk", *attributes})
+        return with_customer_attributes(fact, customers, [ENTITY_PREFIX + a for a in sorted(attributes)])
 
 
 def running_total(daily: DataFrame, keys: Sequence[str], value: str, day: str,
@@ -203,10 +216,11 @@ def running_total(daily: DataFrame, keys: Sequence[str], value: str, day: str,
 
 
 def _order_side(t: MetricTables, metrics: Sequence[str], by: Sequence[str], grain,
-                where: Column | None, where_cols: Sequence[str], start, end,
+                where: Column | None, where_cols: Sequence[str] | None, start, end,
                 period_agg: str) -> DataFrame:
-    fact = with_customer_attributes(t.fct_orders, t.dim_customers,
-                                    _entity_columns(by, where_cols))
+    if where is not None and where_cols is None:
+        where_cols = JOINED
+    fact = t.facts_for({*by, *(where_cols or ())})
     if where is not None:
         fact = fact.filter(where)
     keys = list(by)
@@ -291,15 +305,15 @@ def full_join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def query_metrics(tables: MetricTables, metrics: Sequence[str], by: Sequence[str] = (),
                   grain: str | None = None, where: Column | None = None,
-                  where_columns: Sequence[str] = (), start=None, end=None,
+                  where_columns: Sequence[str] | None = None, start=None, end=None,
                   period_agg: str = "first", customer_where: Column | None = None) -> DataFrame:
     """Answer a metric request as one lazy DataFrame.
 
     ``metrics``: names from ``ALL_METRICS``. ``by``: dimensions of the metrics' model; order
     metrics may also use ``customer__<attr>``. ``grain``: ``day`` .. ``year`` or None.
     ``where``: a filter Column applied to the orders model before aggregating, and
-    ``where_columns`` the ``customer__`` names it refers to; ``customer_where`` filters the
-    customers model. ``start``/``end``: inclusive range on each model's own
+    ``where_columns`` the columns it reads (without them, any but ``customer__`` names, at the price
+    of joining all attributes); ``customer_where`` filters the customers model. ``start``/``end``: inclusive range on each model's own
     time axis. Output columns: ``metric_time`` (with a grain), the ``by`` columns, then the
     metrics in the order requested.
     """

@@ -90,7 +90,7 @@ def order_metrics_filtered(spark: SparkSession, folder: str, region: str = "NORT
     return query_metrics(_tables(spark, folder),
                          ["total_revenue", "order_count", "return_rate"],
                          by=["customer_segment"], where=F.col("region") == region,
-                         start=start, end=end)
+                         where_columns=["region"], start=start, end=end)
 
 
 def revenue_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,8 @@ def revenue_trend(tables, grain: str = "month") -> DataFrame:
     Periods run from the first order's period through the one holding the spine's last day.
     """
     out = query_metrics(tables, ["total_revenue", "cumulative_revenue"], grain=grain,
-                        where=F.col("order_date").isNotNull(), period_agg="last")
+                        where=F.col("order_date").isNotNull(), where_columns=["order_date"],
+                        period_agg="last")
     return out.filter(F.col("metric_time") <= date_floor(grain, F.lit(spine_end(tables.as_of))))
 
 
@@ -166,7 +167,7 @@ def executive_weekly_report_table(spark: SparkSession, folder: str) -> DataFrame
 
 def fiscal_year_revenue(spark: SparkSession, folder: str, start_month: int = 2) -> DataFrame:
     """Revenue and order count by fiscal year (the calendar year in which it starts)."""
-    fct = Warehouse.from_folder(spark, folder).fct_orders
+    fct = Warehouse.from_folder(spark, folder).order_facts(())
     return (fct.groupBy(fiscal_year("order_date", start_month).alias("fiscal_year"))
             .agg(ORDERS.measures["total_revenue"]().alias("total_revenue"),
                  ORDERS.measures["order_count"]().alias("order_count")))
@@ -193,7 +194,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str,
 def approx_days_to_ship_percentiles(spark: SparkSession, folder: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of shipping days per region, with exact counts."""
-    fct = Warehouse.from_folder(spark, folder).fct_orders
+    fct = Warehouse.from_folder(spark, folder).order_facts(())
     pct = F.percentile_approx("days_to_ship", [0.5, 0.9], accuracy)
     return (fct.filter(F.col("days_to_ship").isNotNull())
             .groupBy("region")

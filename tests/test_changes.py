@@ -51,7 +51,7 @@ def test_runs_stored_in_one_pass_equal_single_runs(spark, sf001):
                                      "products", many)
     tables = [silver.silver_table(spark, "products", root) for root in (one, many)]
     assert _rows(tables[0].rows()) == _rows(got)
-    assert tables[0].stored_rows() == tables[1].stored_rows()
+    assert tables[0].stored().count() == tables[1].stored().count()
 
 
 def test_null_keys_replays_and_compaction(spark):
@@ -65,8 +65,8 @@ def test_null_keys_replays_and_compaction(spark):
         table.write_run(frames[run], run)
     want = [("1", "A"), ("2", "B"), ("3", "c"), (None, "m"), (None, "n")]
     assert _rows(table.rows().select("k", "v")) == want
-    assert table.stored_rows() == 7
-    assert table.compact() and table.stored_rows() == 5
+    assert table.stored().count() == 7
+    assert table.compact() and table.stored().count() == 5
     assert _rows(table.rows().select("k", "v")) == want
     files = _files(root)
     assert not table.compact() and _files(root) == files
@@ -82,4 +82,4 @@ def test_interrupted_compaction_leaves_the_table_readable(spark):
         table.write_run(rows, run)
     os.makedirs(f"{root}/v000002/_temporary")  # a version that was begun and never finished
     assert _rows(table.rows()) == [("1", "a", "s1")]
-    assert table.compact() and table.stored_rows() == 1
+    assert table.compact() and table.stored().count() == 1
