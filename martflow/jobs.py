@@ -17,7 +17,7 @@ from martflow.functions.aggregates import money_sum
 from martflow.functions.columns import time_literal, trim_spaces
 from martflow.operators import history, quality
 from martflow.operators.dedup import latest_per_key
-from martflow.plans import build, silver, staging
+from martflow.plans import build, cycle, silver, staging
 from martflow.plans import metrics as metric_layer
 from martflow.plans.gold import Warehouse, read_table
 from martflow.plans.reports import executive_weekly_report_table
@@ -214,13 +214,13 @@ def _last_two_loads(raw: DataFrame) -> list:
 def replay_incremental(spark: SparkSession, raw: DataFrame, feed: str) -> DataFrame:
     """Silver ``feed`` after one incremental run per load.
 
-    What all runs but the last add to the stored table is computed in one pass; the last load then goes
+    The state after all runs but the last is computed in one pass and stored; the last load then goes
     through an actual incremental run.
     """
     loads = _last_two_loads(raw)
     root = new_work_dir(spark, f"silver-{feed}")
     if len(loads) == 2:
-        silver.replay_runs(spark, raw.filter(F.col("_ingested_at") <= time_literal(loads[1])), feed, root)
+        silver.replay_state(spark, raw, feed, root, loads[1])
     return silver.run_incremental(spark, raw, feed, root)
 
 
@@ -390,6 +390,36 @@ def build_star_schema(spark: SparkSession, folder: str, now=BUILD_NOW, run_id: s
                            f"{work}/tables", f"{work}/exports", ctx)
 
 
+def daily_warehouse_cycle(spark: SparkSession, folder: str, first=BUILD_NOW, days: int = 7,
+                          root: str | None = None) -> DataFrame:
+    """Build the warehouse at ``first``, then run it at 06:00 on each of the next ``days``.
+
+    Every run loads the files that have arrived, updates silver and history and rebuilds gold under
+    ``root``. Returns one row per run.
+    """
+    wh = Warehouse.from_folder(spark, folder)
+    raw = {"orders": wh.raw_orders, "customers": wh.raw_customers, "products": wh.raw_products}
+    root = root or new_work_dir(spark, "cycle")
+    runs = cycle.run_warehouse(spark, raw, root, first)
+    lines = read_table(spark, folder, "landing_lines")
+    for day in range(1, days + 1):
+        at = dt.datetime.combine(first.date() + dt.timedelta(days=day), dt.time(6))
+        runs = runs.unionByName(cycle.run_warehouse(spark, raw, root, at, lines))
+    return runs
+
+
+def compact_silver_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the silver tables after one incremental run per load; report rows kept and given up."""
+    wh = Warehouse.from_folder(spark, folder)
+    root = new_work_dir(spark, "compacted")
+    roots = {}
+    for feed, raw in (("orders", wh.raw_orders), ("customers", wh.raw_customers),
+                      ("products", wh.raw_products)):
+        roots[feed] = f"{root}/{feed}"
+        silver.replay_runs(spark, raw, feed, roots[feed])
+    return cycle.compact_silver(spark, roots)
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 
 def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
