@@ -8,18 +8,22 @@ the cells of a table are padded so that columns line up.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
-    |<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S | re.X)
+_MARKUP = re.compile(r"<(?:(?P<comment>!--)|[!?]|/?[a-zA-Z])")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.S)
+#: A tag. Quotes only count around a whole value: in ``title=it's`` they don't.
+_TAG = re.compile(r"""<(?P<end>/?)(?P<name>[!?a-zA-Z][^\s/>]*)
+    (?P<more>(?:=\s*(?:"[^"]*"|'[^']*')?|[^>=])*+)>""", re.S | re.X)
+_PLAIN_TAG = re.compile(r"<(?P<end>/?)(?P<name>[!?a-zA-Z][^\s/>]*)(?P<more>[^>]*)>", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SHOWING = re.compile(r"(display|visibility)\s*:\s*([\w-]+)", re.I)
+_ON_SCREEN = re.compile(r"\s*@media\s+(?:only\s+)?(?:screen|all)\s*", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +63,27 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+def _tags(html: str, at: Callable[[], int]) -> Iterator[tuple[re.Match | None, int]]:
+    """Tags and comments from ``at()`` on, and where each begins; None for a comment without an end.
+
+    After a tag whose quotes leave it open to the end of the page, quotes no longer count: the page is
+    not read to its end again for every tag.
+    """
+    pattern = _TAG
+    while found := _MARKUP.search(html, at()):
+        begin = found.start()
+        if found["comment"]:
+            yield _COMMENT.match(html, begin), begin
+            continue
+        tag = pattern.match(html, begin)
+        if not tag and pattern is _TAG:
+            pattern = _PLAIN_TAG
+            tag = pattern.match(html, begin)
+        if not tag:
+            return
+        yield tag, begin
+
+
 def parse(html: str) -> tuple[Element, str]:
     """The tree of a page, and the text of its style sheets.
 
@@ -66,11 +91,12 @@ def parse(html: str) -> tuple[Element, str]:
     """
     root = Element("html")
     open_now, styles, at = [root], [], 0
-    for tag in iter(lambda: _TAG.search(html, at), None):
-        _add_text(open_now, html[at:tag.start()])
-        at, name = tag.end(), (tag["name"] or "").lower()
-        if not name:
+    for tag, before in _tags(html, lambda: at):
+        _add_text(open_now, html[at:before])
+        at = tag.end() if tag else len(html)
+        if not tag or not tag.groupdict() or tag["name"][0] in "!?":
             continue
+        name = tag["name"].lower()
         if tag["end"]:
             for depth in range(len(open_now) - 1, 0, -1):
                 if open_now[depth].name == name:
@@ -122,10 +148,52 @@ def _add_text(open_now: list[Element], text: str) -> None:
         open_now[-1].children.append(unescape(text) if "&" in text else text)
 
 
-def _hidden_names(styles: str) -> set[str]:
-    """Tags, .classes and #ids that a style sheet hides by a rule of their own."""
-    return {name.strip().lower() for names, rule in _RULE.findall(styles) if _HIDING.search(rule)
-            for name in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", name)}
+def _sheet(styles: str) -> dict[str, dict[str, str]]:
+    """``display`` and ``visibility`` that rules for a tag, .class or #id alone set; later rules win.
+
+    Of rules inside ``@`` blocks only those for any screen count: others hold for printing or for
+    some window sizes.
+    """
+    out, blocks, names = {}, [], ""
+    for part in re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", styles)):
+        if part == "{":
+            blocks.append(names)
+        elif part == "}":
+            if blocks and all(_ON_SCREEN.fullmatch(b) for b in blocks[:-1]):
+                for name in blocks[-1].split(","):
+                    if re.fullmatch(r"\s*[.#]?[\w-]+\s*", name):
+                        out.setdefault(name.strip().lower(), {}).update(_settings(names))
+            del blocks[-1:]
+            names = ""
+            continue
+        names = part
+    return out
+
+
+def _settings(rule: str) -> dict[str, str]:
+    return {k.lower(): v.lower() for k, v in _SHOWING.findall(rule)}
+
+
+def _seen(element: Element, sheet: dict[str, dict[str, str]], visible: bool = True) -> Element | None:
+    """``element`` without what a reader doesn't see; None if it takes no part in the page at all.
+
+    The element's own style outdoes rules for its id, then its classes, then its tag. What is inside an
+    invisible element can be made visible again, but nothing inside one that isn't displayed.
+    """
+    own = element.attributes
+    style = {"display": "none"} if "hidden" in own or element.name == "dialog" and "open" not in own else {}
+    if sheet or own:
+        for name in (element.name, *("." + c for c in own.get("class", "").lower().split()),
+                     "#" + own.get("id", "").lower()):
+            style |= sheet.get(name, {})
+        style |= _settings(own.get("style", ""))
+    if style.get("display") == "none" or element.name in _UNSEEN:
+        return None
+    if "visibility" in style:
+        visible = style["visibility"] not in ("hidden", "collapse")
+    children = [c if isinstance(c, str) else _seen(c, sheet, visible) for c in element.children]
+    return Element(element.name, own, [c for c in children if c is not None and (
+        visible or not isinstance(c, str))])
 
 
 class _Page:
@@ -183,91 +251,93 @@ class _Page:
         return self.lines
 
 
-def _render(element: Element, page: _Page, hidden: set[str], keep: bool = False) -> None:
+def _render(element: Element, page: _Page, keep: bool = False) -> None:
     for child in element.children:
         if isinstance(child, str):
             page.text(child, keep)
             continue
-        name, own = child.name, child.attributes
-        if name in _UNSEEN or own and _is_hidden(child, hidden) or name in hidden:
-            continue
+        name = child.name
         if name == "br":
             page.new_line()
             continue
         if name in _BLOCK:
             page.block(name in _APART and not (name in ("ul", "ol") and element.name == "li"))
         if name in ("ul", "ol", "menu"):
-            _render_list(child, page, hidden)
+            _render_list(child, page)
         elif name == "table":
-            _render_table(child, page, hidden)
+            _render_table(child, page)
         else:
-            _render(child, page, hidden, keep or name in ("pre", "textarea"))
+            _render(child, page, keep or name in ("pre", "textarea"))
         if name in _BLOCK:
             page.block(name in _APART and not (name in ("ul", "ol") and element.name == "li"))
 
 
-def _is_hidden(element: Element, hidden: set[str]) -> bool:
-    own = element.attributes
-    return ("hidden" in own or bool(_HIDING.search(own.get("style", "")))
-            or element.name == "dialog" and "open" not in own
-            or "#" + own.get("id", "").lower() in hidden
-            or any("." + c in hidden for c in own.get("class", "").lower().split()))
-
-
-def _inner(element: Element, hidden: set[str]) -> list[str]:
+def _inner(element: Element) -> list[str]:
     page = _Page()
-    _render(element, page, hidden)
+    _render(element, page)
     return page.done()
 
 
-def _render_list(element: Element, page: _Page, hidden: set[str]) -> None:
+def _render_list(element: Element, page: _Page) -> None:
     start = element.attributes.get("start", "")
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
     for child in element.children:
         if isinstance(child, str) or child.name != "li":
-            _render(Element("div", {}, [child]), page, hidden)
+            _render(Element("div", {}, [child]), page)
             page.block(False)
             continue
-        if child.attributes and _is_hidden(child, hidden) or "li" in hidden:
-            continue
         mark = f"{number}. " if element.name == "ol" else "- "
         number += 1
-        lines = _inner(child, hidden)
+        lines = _inner(child)
         page.add([(" " * len(mark) if i else mark) + x if x else "" for i, x in enumerate(lines)])
 
 
-def _rows(element: Element, hidden: set[str]) -> Iterator[Element | str]:
+def _rows(element: Element) -> Iterator[Element | str]:
     """Rows of a table and of its sections, and what else stands between them."""
     for child in element.children:
         if isinstance(child, str):
             if child.strip(" \t\n\r\f"):
                 yield child
-        elif not _is_hidden(child, hidden):
-            if child.name in ("tbody", "thead", "tfoot"):
-                yield from _rows(child, hidden)
-            else:
-                yield child
+        elif child.name in ("tbody", "thead", "tfoot"):
+            yield from _rows(child)
+        else:
+            yield child
+
 
+def _span(cell: Element, name: str) -> int:
+    """Columns or rows of a cell: 1 to 100."""
+    span = cell.attributes.get(name, "")
+    return min(max(int(span), 1), 100) if re.fullmatch(r"\d{1,4}", span) else 1
 
-def _render_table(element: Element, page: _Page, hidden: set[str]) -> None:
-    """Rows with cells side by side. What stands in a table outside of cells comes before it."""
+
+def _render_table(element: Element, page: _Page) -> None:
+    """Rows with cells side by side. What stands in a table outside of cells comes before it.
+
+    A cell over several rows keeps its columns free in the rows below.
+    """
     rows, outside = [], Element("div")
-    for row in _rows(element, hidden):
+    taken: dict[int, int] = {}  # rows that a column is still taken for
+    for row in _rows(element):
         if isinstance(row, str) or row.name != "tr":
             outside.children.append(row)
             continue
         cells: list[list[str]] = []
+        below = {column: n - 1 for column, n in taken.items() if n > 1}
         for cell in row.children:
-            if isinstance(cell, Element) and not _is_hidden(cell, hidden):
-                span = cell.attributes.get("colspan", "")
-                cells.append(_inner(cell if cell.name in ("td", "th") else Element(
-                    "td", {}, [cell]), hidden))
-                cells += [[]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
-            elif isinstance(cell, str) and cell.strip():
+            while len(cells) in taken:
+                cells.append([])
+            if isinstance(cell, Element):
+                across, down = (_span(cell, f"{way}span") for way in ("col", "row"))
+                if down > 1:
+                    below |= dict.fromkeys(range(len(cells), len(cells) + across), down - 1)
+                cells.append(_inner(cell if cell.name in ("td", "th") else Element("td", {}, [cell])))
+                cells += [[]] * (across - 1)
+            elif cell.strip():
                 cells.append([_SPACE.sub(" ", cell.strip())])
+        taken = below
         if any(cells):
             rows.append(cells)
-    page.add(_inner(outside, hidden))
+    page.add(_inner(outside))
     widths = [max((len(x) for r in rows if i < len(r) for x in r[i]), default=0)
               for i in range(max(map(len, rows), default=0))]
     for row in rows:
@@ -281,7 +351,8 @@ def render(html: str | None) -> str | None:
     if html is None:
         return None
     root, styles = parse(html)
-    return "\n".join(_inner(root, _hidden_names(styles)))
+    seen = _seen(root, _sheet(styles))
+    return "\n".join(_inner(seen)) if seen else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -125,8 +125,7 @@ def _verdict(url):
         if (host == rule_host or host.endswith("." + rule_host)) and path.startswith(
                 "/" + rule_path):
             fits.append((len(entry), entry, verdict))
-    blocked = any((host == s[:-1] or host.endswith("." + s[:-1])) and path
-                  for s in urls.BLOCKED_SITES)
+    blocked = set(host.split(".")) & set(urls.BLOCKED_NAMES)
     _, rule, verdict = max(fits, default=(0, None, "block" if blocked else "allow"))
     return host, path, rule, verdict
 
@@ -135,7 +134,9 @@ def test_url_verdicts(spark, sf001, tmp_path):
     odd = [None, "", "no scheme/en/", "http://", "HTTP://A.Example.COM", "http://com/", "x://net/fr",
            "x://a.net/fr/1?://com/", "x://www.example.com/en/a/b", "x://www.example.com//en/",
            "x://WWW.spam-farm.example.org/a", "x://spam-farm.example.net/fr/", "x://org?a/b",
-           "x://casino-win.example.net/de/\n1", "x://Évil.net/es/"]
+           "x://casino-win.example.net/de/\n1", "x://Évil.net/es/",
+           "https://example.com?next=https://x.org/en/a", "https://x.com#https://y.net/fr/a",
+           "x://a.net/" + "fr/" * 100_000, "x://" + "a." * 50_000 + "net/es/", "x://net/es", "x://a.net/es/"]
     pages = spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url").union(
         spark.createDataFrame([(9000 + i, u) for i, u in enumerate(odd)],
                               "page_id long, url string"))
@@ -146,6 +147,18 @@ def test_url_verdicts(spark, sf001, tmp_path):
         assert got[page_id] == _verdict(url), url
 
 
+def test_every_row_is_judged(spark, tmp_path):
+    same = [(1, "x://a.net/fr/1?a"), (1, "x://a.net/fr/1?b"), (1, "x://a.net/fr/1?b"), (None, None), (2, None)]
+    spark.createDataFrame(same, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [tuple(r) for r in urls.page_verdicts(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, "a.net", "/fr/1", "net/fr/", "block")] * 3 + [(2, "", "", None, "allow"),
+                                                          (None, "", "", None, "allow")], key=str)
+    none = spark.createDataFrame([], "page_id long, url string")
+    none.write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert urls.page_verdicts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_filter_of_one_block_leaves_results_right(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     listed = spark.createDataFrame([(e, v, 1) for e, v in urls.RULES],
