@@ -4,7 +4,8 @@ Documents of equal shingle sets are one class with one representative. Represent
 sketches agree in a band of registers may be alike; where their estimated similarity says so too,
 they are drawn into one cluster. Only clustered documents are read again: their full sets decide
 on every link inside the cluster. Within a bucket or cluster, tasks return links that suffice to
-connect what is linked, never all pairs; large ones are compared block by block.
+connect what is linked, never all pairs. In large ones, blocks are connected by a few documents that
+all of them hold; only what is then outside of the largest component meets all others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from martflow.sources import tables
 
 #: Documents of a group that one task compares with each other or with as many others.
 _BLOCK = 1000
+#: Documents of a large group that all of its blocks hold, about, so that most blocks connect by them.
+_SHARED = 20
 #: Rows of ids and short columns, up to some 50 MB, that a join may send to every executor.
 _SMALL = 1_000_000
 
@@ -76,37 +79,77 @@ def _forest(ids: np.ndarray, other: np.ndarray, registers: np.ndarray, sizes: np
     return pd.DataFrame({"a": ids[ids != least], "b": least[ids != least]})
 
 
-def _blocks(members: DataFrame, group: str) -> DataFrame:
-    """``members`` dealt to pairs of blocks: (``group``, ``i``, ``j``), with ``other`` for rows of
-    block j. A group of up to ``_BLOCK`` rows is one block."""
+def _dealt(members: DataFrame, group: str) -> DataFrame:
+    """``members`` in blocks of about ``_BLOCK`` rows of a ``group``, each with a few rows that are in all
+    blocks of the group: rows ``other`` = false of block (``i``, ``j``)."""
     count = members.groupBy(group).agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("n"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
-    return (members.join(count, group).withColumn("own", own)
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-            .withColumn("i", F.least("own", "with")).withColumn("j", F.greatest("own", "with"))
-            .withColumn("other", (F.col("own") == F.col("j")) & (F.col("i") < F.col("j")))
-            .drop("n", "own", "with"))
+    shared = (F.col("n") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n") * _BLOCK) < _SHARED)
+    blocks = F.when(shared, F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.array(own))
+    return members.join(count, group).select(
+        "doc_id", group, F.explode(blocks).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("other"))
+
+
+def _unsettled(members: DataFrame, group: str, links: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several blocks, after ``links`` within blocks were found.
+
+    Most members of a large group are connected by then. Only those outside of its largest component
+    (``other``) meet all members again, so that work grows with the group and not with its square.
+    """
+    count = members.groupBy(group).agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("n")).where("n > 1")
+    found = components(links).select(F.col("node").alias("doc_id"), "component")
+    labelled = members.join(count, group).join(found, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    labelled = tables.replace(labelled, new_work_dir(members.sparkSession, "labelled"))
+    largest = labelled.groupBy(group, "component").agg(F.count("*").alias("size")).groupBy(group).agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"))
+    outside = labelled.join(largest, group).where("component <> largest").select("doc_id", group, "n")
+    parts = outside.groupBy(group).agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("parts"))
+    outside = outside.join(parts, group).select(
+        "doc_id", group, F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"),
+        F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("j"), F.lit(True).alias("other"))
+    return labelled.join(parts, group).select(
+        "doc_id", group, F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"),
+        F.lit(False).alias("other")).unionAll(outside)
+
+
+def _connected(members: DataFrame, group: str, documents: DataFrame,
+               link: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Links found by ``link`` between ``documents`` of the same ``group``; ``members`` is stored."""
+    spark = members.sparkSession
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        dealt = tables.replace(dealt, new_work_dir(spark, "blocks"))
+        links = documents.join(_small(dealt), "doc_id").groupBy(group, "i", "j").applyInPandas(
+            link, "a long, b long")
+        return tables.replace(links, new_work_dir(spark, "block-links"))
+
+    links = compare(_dealt(members, group))
+    if members.groupBy(group).count().where(F.col("count") > _BLOCK).isEmpty():
+        return links
+    return links.unionAll(compare(_unsettled(members, group, links)))
 
 
 def _clusters(sketched: DataFrame, percent: int) -> DataFrame:
     """Edges between representatives that may be alike by their sketches."""
     spark = sketched.sparkSession
     bands = sketched.select("doc_id", F.explode("bands").alias("band"))
-    # Bands with the same members would give the same links: one of them is enough.
-    shared = (bands.groupBy("band").agg(F.count("*").alias("n"), F.sum(
-        F.xxhash64("doc_id") % (1 << 40)).alias("members")).where("n > 1")
-        .groupBy("n", "members").agg(F.min("band").alias("band")))
+    # Bands with the same members would give the same links: one of them is enough. Four sums of 40-bit
+    # hashes tell bands apart, however many there are.
+    sums = [F.sum(F.xxhash64("doc_id", F.lit(i)) % (1 << 40)).alias(f"sum_{i}") for i in range(4)]
+    shared = (bands.groupBy("band").agg(F.count("*").alias("n"), *sums).where("n > 1")
+              .groupBy("n", *[f"sum_{i}" for i in range(4)]).agg(F.min("band").alias("band")))
     shared = tables.replace(shared.select("band"), new_work_dir(spark, "shared-bands"))
     members = tables.replace(bands.join(_small(shared), "band").distinct(),  # repeated rows once
                              new_work_dir(spark, "members"))
-    members = sketched.select("doc_id", "n_shingles", "registers").join(_small(members), "doc_id")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         registers = np.stack([np.frombuffer(r, np.uint16) for r in rows["registers"]])
         return _forest(rows["doc_id"].to_numpy(), rows["other"].to_numpy(), registers,
                        rows["n_shingles"].to_numpy(), percent, lambda i, j: True)
 
-    return _blocks(members, "band").groupBy("band", "i", "j").applyInPandas(link, "a long, b long")
+    return _connected(members, "band", sketched.select("doc_id", "n_shingles", "registers"), link)
 
 
 def _links(documents: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
@@ -122,11 +165,9 @@ def _links(documents: DataFrame, clusters: DataFrame, percent: int) -> DataFrame
                        np.stack([shingles.sketch(s) for s in sets]),
                        np.array([len(s) for s in sets]), percent, linked)
 
-    members = tables.replace(
-        _blocks(clusters.select(F.col("node").alias("doc_id"), "component"), "component"),
-        new_work_dir(documents.sparkSession, "clusters"))
-    return (documents.select("doc_id", "text").join(_small(members), "doc_id")
-            .groupBy("component", "i", "j").applyInPandas(link, "a long, b long"))
+    members = tables.replace(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias(
+        "cluster")), new_work_dir(documents.sparkSession, "clusters"))
+    return _connected(members, "cluster", documents.select("doc_id", "text"), link)
 
 
 def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:

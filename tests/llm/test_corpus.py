@@ -50,6 +50,16 @@ def _components(texts):
     return {d: (len(sets[d]), label[d], label[d] == d) for d in sets}
 
 
+def test_large_group_is_not_compared_with_itself(spark):
+    members = spark.range(1, 20_001).selectExpr("id as doc_id", "7 as band")
+    links = members.where("doc_id % 5000 <> 0").selectExpr("doc_id as a", "1L as b").where("a > 1")
+    left = near_duplicates._unsettled(members, "band", links)
+    assert left.where("other").select("doc_id").distinct().count() == 4
+    assert left.count() == 20_000 + 4 * 20  # once for all four, and they in each of 20 blocks
+    whole = members.selectExpr("doc_id as a", "1L as b").where("a > 1")
+    assert near_duplicates._unsettled(members, "band", whole).count() == 0
+
+
 def test_near_duplicates(documents, monkeypatch):
     wanted = _components([tuple(r) for r in documents.select("doc_id", "text").collect()])
     for block in (1000, 20):  # groups within one block and over several
