@@ -95,23 +95,22 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     hits = (find_contamination(documents, benchmark, window).where(F.size("hit_words") > 0)
             .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"),
                     "hit_words", F.col("n_words").alias("hit_n")))
-    joined = documents.join(hits, documents["doc_id"].eqNullSafe(hits["hit_id"])
-                            & (F.xxhash64(documents["text"]) == hits["hit_text"]), "left")
-    pieces = F.regexp_extract_all("text", F.lit(_WORD_WITH_GAP), F.lit(0))
+    rows = documents.select(F.struct("*").alias("document"))  # keeps all names apart from ours
+    old = F.col("document.text")
+    joined = rows.join(hits, F.col("document.doc_id").eqNullSafe(F.col("hit_id"))
+                       & (F.xxhash64(old) == F.col("hit_text")), "left")
+    pieces = F.regexp_extract_all(old, F.lit(_WORD_WITH_GAP), F.lit(0))
     stay = F.array_except(F.sequence(F.lit(0), F.col("hit_n").cast("int") - 1), "hit_words")
-    cut = joined.where(F.col("hit_n").isNull()
-                       | (F.size("hit_words") <= drop_above * F.col("hit_n")))
+    clean = F.col("hit_n").isNull()
+    cut = joined.where(clean | (F.size("hit_words") <= drop_above * F.col("hit_n")))
     # The generator splits a text once. A plain column would move into the function below and split
     # the text again for every word.
-    cut = cut.select("*", F.explode_outer(F.array(F.when(F.col("hit_n").isNotNull(), pieces)))
-                     .alias("pieces"))
-    text = F.when(F.col("hit_n").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get("pieces", i)), ""))
-    cut = cut.withColumn("text", text)
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("hit_n").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast("long")))
-    return cut.select(*documents.columns)
+    cut = cut.select("*", F.explode_outer(F.array(F.when(~clean, pieces))).alias("pieces"))
+    text = F.when(clean, old).otherwise(F.array_join(F.transform(stay, lambda i: F.get("pieces", i)), ""))
+    cut = cut.select("document", "hit_n", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(clean, F.col("document")["n_chars"]).otherwise(
+        F.length("text").cast("long")) if "n_chars" in documents.columns else None}
+    return cut.select(*[new.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,9 +120,10 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     or have none, are taken equally often: their average, rounded."""
     times = (mix_sources(documents, **options).groupBy(F.col("doc_id").alias("mix_id"))
              .agg(F.round(F.avg("copies")).cast("int").alias("mix_times")).where("mix_times > 0"))
-    return (documents.join(times, F.col("doc_id").eqNullSafe(F.col("mix_id")))
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
-            .select(*documents.columns))
+    rows = documents.select(F.struct("*").alias("document"))  # keeps all names apart from ours
+    return (rows.join(times, F.col("document.doc_id").eqNullSafe(F.col("mix_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
+            .select("document.*"))
 
 
 def _taken(place: str, block_words: int) -> str:

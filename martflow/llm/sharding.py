@@ -28,8 +28,10 @@ def _size(text: str) -> Column:
 def _points(stored: DataFrame) -> DataFrame:
     """Sizes and positions (``at``, an array of numbers from 0 to 1) by ``row``."""
     size = _size("document.text")
+    # Rows that share an id differ by their text, and those without one by their number.
+    place = F.xxhash64("document.doc_id", "document.text", F.when(F.col("document.doc_id").isNull(), F.col("row")))
     rows = tables.replace(stored.select(
-        "row", size.alias("size"), "document.doc_id", F.xxhash64("document.doc_id").alias("place"),
+        "row", size.alias("size"), place.alias("place"),
         "document.source", "document.lang", F.floor(2 * F.log2(size)).alias("length")),
         new_work_dir(stored.sparkSession, "shard-sizes"))
     for i, name in enumerate(_DIMENSIONS):
@@ -40,7 +42,7 @@ def _points(stored: DataFrame) -> DataFrame:
                 F.sum("bytes").over(Window.orderBy(F.col(name).asc_nulls_last()).rowsBetween(
                     Window.unboundedPreceding, -1)) / F.sum("bytes").over(Window.partitionBy()),
                 F.lit(0.0)).alias("first"))
-        spread = F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(1 << 40)) / float(1 << 40)
+        spread = F.pmod(F.xxhash64("place", F.lit(i)), F.lit(1 << 40)) / float(1 << 40)
         rows = (rows.join(values, rows[name].eqNullSafe(F.col("value")))
                 .withColumn(f"at_{i}", F.col("first") + F.col("share") * spread)
                 .drop("value", "share", "first"))
@@ -91,7 +93,7 @@ def _next_node() -> Column:
 def shard_documents(documents: DataFrame, shards: int | None = None,
                     target_bytes: int | None = None) -> DataFrame:
     """``documents`` with all their columns, ``shard`` (from 0) and ``slot``, the document's place in
-    its shard (from 0, without gaps).
+    its shard (from 0, without gaps). Columns of these names that ``documents`` has are replaced.
 
     Give the number of ``shards``, or ``target_bytes`` for a shard. Sizes are UTF-8 bytes of the
     text plus ``ROW_BYTES``; NULL texts are empty ones. Shards differ by about a document, where
@@ -137,8 +139,8 @@ def shard_documents(documents: DataFrame, shards: int | None = None,
                                                 "node long, shard int"))
     placed = rows.join(numbers, "node").withColumn("one", F.lit(1).cast("long"))
     slots = with_running_start(placed, "shard", "place", "one", "slot")
-    return stored.join(slots.select("row", "shard", "slot"), "row").select(
-        "document.*", "shard", "slot")
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c.lower() not in ("shard", "slot")]
+    return stored.join(slots.select("row", "shard", "slot"), "row").select(*kept, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:

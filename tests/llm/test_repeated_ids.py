@@ -12,12 +12,15 @@ OTHER = " ".join(reversed(PROSE.split()))
 ITEM = "which of these twelve words does nobody else put in this order"
 ROWS = [(1, PROSE), (1, PROSE), (2, PROSE), (None, OTHER), (None, OTHER + " " + ITEM),
         (3, f"{ITEM} {OTHER} end"), (3, "a text of another length under the same id"), (None, None)]
-SCHEMA = "doc_id long, text string, source string, lang string, n_words long, row long, size long"
+#: Names that the operators use themselves.
+NAMES = ["n_words", "row", "size", "shard", "slot", "mix_id", "mix_times", "hit_n", "hit_words", "document",
+         "pieces", "start", "place", "node", "band", "component"]
+SCHEMA = "doc_id long, text string, source string, lang string, " + ", ".join(f"{n} long" for n in NAMES)
 
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    return spark.createDataFrame([(d, t, None, None, 7, 8, 9) for d, t in ROWS], SCHEMA)
+    return spark.createDataFrame([(d, t, None, None, *range(len(NAMES))) for d, t in ROWS], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +67,14 @@ def test_mix_quality_shards_languages(documents):
     assert language.identify_language(documents, *model).count() == len(ROWS)
 
 
+def test_rows_without_or_with_one_id_fill_all_shards(spark):
+    for doc_id in (None, 5):
+        rows = [(doc_id, f"text {i:03d}", None, None) for i in range(400)]
+        df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+        counts = [r["count"] for r in sharding.shard_documents(df, 4).groupBy("shard").count().collect()]
+        assert len(counts) == 4 and max(counts) - min(counts) <= 4
+
+
 def test_pipeline(spark, documents, benchmark, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
