@@ -29,7 +29,7 @@ def _int(c: str) -> str:
     return f"CAST(round(CAST(trim({c}) AS DECIMAL(38,10)), 0) AS BIGINT)"
 
 
-def _date(c: str) -> str:
+def date_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN "
             f"try_cast(split_part({c}, '-', 1) || '-' || lpad(split_part({c}, '-', 2), 2, '0') "
             f"|| '-' || lpad(split_part({c}, '-', 3), 2, '0') AS DATE) END")
@@ -61,10 +61,10 @@ _CUSTOMER_FIELDS = ["customer_id", "first_name", "last_name", "email", "phone",
 _PRODUCT_FIELDS = ["product_id", "product_name", "category", "subcategory", "brand",
                    "cost_price", "list_price", "is_active", "created_date"]
 
-def orders_select(src: str) -> str:
+def orders_select(src: str, *keep: str) -> str:
     return f"""
-SELECT {_int('order_id')} AS order_id, customer_id, product_id,
-       {_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date,
+SELECT {"".join(f"{c}, " for c in keep)}{_int('order_id')} AS order_id, customer_id, product_id,
+       {date_sql('order_date')} AS order_date, {date_sql('ship_date')} AS ship_date,
        {_int('quantity')} AS quantity,
        CAST(trim(unit_price) AS DOUBLE) AS unit_price,
        CAST(trim(discount) AS DOUBLE) AS discount,
@@ -81,7 +81,7 @@ SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name
        trim(first_name) || ' ' || trim(last_name) AS full_name,
        lower(trim(email)) AS email, trim(phone) AS phone, {_title('city')} AS city,
        upper(trim(state)) AS state, upper(trim(country)) AS country,
-       {_date('signup_date')} AS signup_date,
+       {date_sql('signup_date')} AS signup_date,
        CASE upper(trim(customer_segment)) WHEN 'PREMIUM' THEN 'Premium'
             WHEN 'STANDARD' THEN 'Standard' ELSE 'Unknown' END AS customer_segment,
        _ingested_at, _source_file, {_sk('customer_id')} AS customer_sk
@@ -98,7 +98,7 @@ SELECT product_id, trim(product_name) AS product_name, {_title('category')} AS c
              / nullif(CAST(trim(list_price) AS DOUBLE), 0) * 100 AS DECIMAL(28,10)), 2)
             AS DOUBLE) AS margin_pct,
        CASE lower(trim(is_active)) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active,
-       {_date('created_date')} AS created_date,
+       {date_sql('created_date')} AS created_date,
        _ingested_at, _source_file, {_sk('product_id')} AS product_sk
 FROM ({src})
 """
@@ -365,7 +365,7 @@ def _bad_number(field: str) -> str:
 def _bad_date(field: str) -> str:
     return (f"SELECT order_id, _source_file, _ingested_at, '{field}' AS field, {field} AS value, "
             f"'bad_date' AS reason FROM raw_orders WHERE {field} IS NOT NULL "
-            f"AND ({_date(field)}) IS NULL")
+            f"AND ({date_sql(field)}) IS NULL")
 
 
 def _per_raw(expr: str) -> str:
