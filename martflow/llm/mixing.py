@@ -2,14 +2,15 @@
 
 The words of a source stand in a line, documents in seeded order, and are cut into blocks of
 equal length. Sainte-Laguë apportionment gives the blocks of the mix to the sources by highest
-quotients: shard by shard, so that every shard of the mix has the same proportions. A source's
-quota then picks its blocks evenly along the line from a seeded start. Everything after the
-source totals is arithmetic on a document's place in the line; blocks are never listed.
+quotients: shard by shard, so that every shard of the mix has the same proportions. The blocks to
+take are spread evenly along the line from a seeded start and numbered; each shard picks as many
+of them as its quota says, where the shard before it stopped. Everything after the source totals is
+arithmetic on a document's place in the line; blocks are never listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.running import with_running_start
@@ -83,10 +84,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                 block_words: int = 16, shards: int = 16, seed: int = 7) -> DataFrame:
     """How many words the mix takes of every document, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, and ``copies``: how
-    often the mix takes the document's first word, for a mix of whole documents. A source's taken
-    words differ from its target by a few blocks at most. NULL is a source of its own, a NULL text
-    has no words, repeated rows count each, and the same table and seed give the same mix.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``; ``shard_words``, the part
+    of ``taken`` that each shard of the mix gets; and ``copies``: how often the mix takes the
+    document's first word, for a mix of whole documents. A source's taken words differ from its target
+    by a few blocks at most, in every shard. NULL is a source of its own, a NULL text has no words,
+    repeated rows count each, and the same table and seed give the same mix.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")
@@ -95,23 +97,41 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         new_work_dir(spark, "mix-sizes"))
     targets = tables.replace(source_targets(sizes.groupBy("source").agg(
         F.sum("size").alias("source_size")), weights, share), new_work_dir(spark, "mix-targets"))
-    quotas = block_quotas(targets, block_words, shards).groupBy("source").agg(
-        F.sum("blocks").alias("quota"))
-    plan = targets.join(quotas.withColumnRenamed("source", "quota_source"),
-                        F.col("source").eqNullSafe(F.col("quota_source")), "left")
+    placed = with_running_start(sizes, "source", "place", "size", "start").join(
+        _picks(targets, block_words, shards, seed), F.col("source").eqNullSafe(F.col("plan_source")))
+    points = placed.withColumns({name: F.expr(_point(place, block_words)) for name, place in (
+        ("from_start", "start"), ("from_second", "(start + 1)"), ("from_end", "(start + size)"))})
+    upto = F.transform("quotas", lambda q: _taken("from_end", q, block_words)
+                       - _taken("from_start", q, block_words))
+    points = points.withColumn("upto", upto)
+    first = (_taken("from_second", F.element_at("quotas", -1), block_words)
+             - _taken("from_start", F.element_at("quotas", -1), block_words))
+    return points.select(
+        "doc_id", "size", "source_size", "target", F.element_at("upto", -1).alias("taken"),
+        F.transform("upto", lambda w, i: w - F.coalesce(F.get(F.col("upto"), i - 1), F.lit(0))).alias(
+            "shard_words"),
+        F.when(F.col("size") > 0, first).otherwise(0).alias("copies"))
+
+
+def _picks(targets: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
+    """How each source's blocks are picked: one row per source.
+
+    ``extra`` blocks spread along the line come first, then the whole line as often as needed.
+    ``quotas`` has the number of picks up to the end of each shard.
+    """
+    so_far = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
+    quotas = (block_quotas(targets, block_words, shards).withColumn("so_far", so_far)
+              .groupBy(F.col("source").alias("quota_source"))
+              .agg(F.array_sort(F.collect_list("so_far")).alias("quotas")))
+    none = F.array_repeat(F.lit(0).cast("long"), shards)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
-    plan = (plan.withColumn("blocks", blocks)
-            .withColumn("quota", F.least(F.coalesce("quota", F.lit(0)), 2 * F.col("blocks")))
-            .select(F.col("source").alias("plan_source"), "source_size", "target", "blocks",
-                    F.expr("quota div blocks").alias("passes"),
-                    F.expr("quota % blocks").alias("extra"),
+    return (targets.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left")
+            .withColumn("blocks", blocks)
+            .withColumn("quotas", F.transform(F.coalesce("quotas", none),
+                                              lambda q: F.least(q, 2 * F.col("blocks"))))
+            .select(F.col("source").alias("plan_source"), "source_size", "target", "blocks", "quotas",
+                    (F.element_at("quotas", -1) % F.col("blocks")).alias("extra"),
                     F.pmod(F.xxhash64("source", F.lit(seed)), F.col("blocks")).alias("phase")))
-    placed = with_running_start(sizes, "source", "place", "size", "start").join(
-        plan, F.col("source").eqNullSafe(F.col("plan_source")))
-    taken = F.expr(_taken("(start + size)", block_words)) - F.expr(_taken("start", block_words))
-    first = F.expr(_taken("(start + 1)", block_words)) - F.expr(_taken("start", block_words))
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
-                         F.when(F.col("size") > 0, first).otherwise(0).alias("copies"))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
@@ -126,14 +146,22 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
             .select("document.*"))
 
 
-def _taken(place: str, block_words: int) -> str:
-    """SQL for the words taken before ``place`` in a source's line. Of its first b blocks,
-    (b * extra + phase) div blocks are picked once more than the others."""
-    picked = ("((cast({b} as decimal(19,0)) * cast(extra as decimal(18,0)) + phase) div blocks)")
+def _point(place: str, block_words: int) -> str:
+    """SQL for a place in a source's line: how many of the spread picks lie before its block, and how
+    many up to the end of it. Of the first b blocks, (b * extra + phase) div blocks are picked."""
+    picked = "((cast({b} as decimal(19,0)) * cast(extra as decimal(18,0)) + phase) div blocks)"
     block = f"({place} div {block_words})"
-    here, after = picked.format(b=block), picked.format(b=f"({block} + 1)")
-    return (f"(passes * {place} + {block_words} * {here}"
-            f" + ({after} - {here}) * ({place} % {block_words}))")
+    return (f"struct({place} as place, {place} % {block_words} as part, {picked.format(b=block)} as before, "
+            f"{picked.format(b=f'({block} + 1)')} as after)")
+
+
+def _taken(point: str, picks: Column, block_words: int) -> Column:
+    """Words before ``point`` that the first ``picks`` picks of its source take."""
+    before, after = (F.least(F.col(f"{point}.{n}"), picks) for n in ("before", "after"))
+    spread = block_words * before + (after - before) * F.col(f"{point}.part")
+    whole = [F.least(F.col(f"{point}.place"), block_words * F.greatest(F.lit(0), picks - skipped))
+             for skipped in (F.col("extra"), F.col("extra") + F.col("blocks"))]
+    return spread + whole[0] + whole[1]
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

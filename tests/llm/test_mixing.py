@@ -46,6 +46,7 @@ def test_mix(spark, sf001):
     taken, target = {}, {}
     for r in rows:
         assert 0 <= r["taken"] <= 2 * r["size"] and 0 <= r["copies"] <= 2
+        assert sum(r["shard_words"]) == r["taken"] and min(r["shard_words"]) >= 0
         s = source[r["doc_id"]]
         taken[s], target[s] = taken.get(s, 0) + r["taken"], r["target"]
     assert abs(sum(target.values()) - 1.5 * sum(r["size"] for r in rows)) < 1
@@ -53,6 +54,19 @@ def test_mix(spark, sf001):
         assert abs(taken[s] - target[s]) <= 48, s
 
 
+def test_every_shard_has_the_proportions_of_the_mix(spark):
+    docs = spark.createDataFrame(
+        [(i, "w " * (i % 90), "abc"[i % 7 % 3]) for i in range(3000)] + [(9000, "long " * 50_000, "a")],
+        "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs, block_words=10, shards=5).collect()
+    source = dict(docs.select("doc_id", "source").collect())
+    target = {source[r["doc_id"]]: r["target"] for r in rows}
+    for shard in range(5):
+        for s in "abc":
+            words = sum(r["shard_words"][shard] for r in rows if source[r["doc_id"]] == s)
+            assert abs(words - target[s] / 5) <= 40, (shard, s)
+
+
 def test_no_documents(spark):
     assert mixing.mix_sources(spark.createDataFrame(
         [], "doc_id long, text string, source string")).count() == 0
