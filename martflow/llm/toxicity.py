@@ -4,8 +4,8 @@ Labelled documents give words, and beginnings of words that inflected forms shar
 weight: how much more often toxic documents use them, with a Dirichlet prior that pulls rare ones
 towards the whole corpus. In a text, runs of words
 with the largest possible sums of weights are its suspicious passages. How high such a sum gets by
-chance follows an extreme-value law of the text's length; a document's score tells how far its
-passages are beyond that.
+chance follows an extreme-value law of the text's length, fitted to clean documents; a document's
+score tells how far its passages are beyond that.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -143,32 +144,69 @@ def passages(text: str | None, weights: dict[str, float], other: float) -> list[
     return [(int(a), int(b), high - low) for a, b, low, high in found]
 
 
-def _evidence(text: str | None, weights: dict[str, float], other: float) -> float:
-    """Sum over the passages of what they score beyond the chance level, the logarithm of the
-    number of words that could start one."""
-    chance = np.log(max(len(text or ""), 6) / 6)
-    sums = [s for *_, s in passages(text, weights, other)]
-    return float(sum(max(0.0, s - 0.1 * chance) for s in sums))
+@dataclass
+class Calibration:
+    """From passage sums to a probability.
+
+    In a clean text of n characters, the highest passage sum stays below s with the probability
+    exp(-often * n * exp(-rate * s)). ``slope`` and ``offset`` are those of the logistic curve from a
+    document's evidence to the probability of label 1.
+    """
+
+    often: float
+    rate: float
+    slope: float = 0.0
+    offset: float = 0.0
+
+    def evidence(self, length: int, sums: Iterable[float]) -> float:
+        """Sum over the passages of what chance does not explain: minus the logarithm of how many
+        passages as high a clean text of this length has, given that it has this one."""
+        chance = np.log1p(self.often * length)
+        return float(sum(max(0.0, self.rate * s - chance) for s in sums))
+
+    def score(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.slope * evidence + self.offset)))
+
+
+def _sums(text: str | None, weights: dict[str, float], other: float) -> list[float]:
+    return [s for *_, s in passages(text, weights, other)]
+
+
+def fit_chance(lengths: Iterable[int], sums: Iterable[Iterable[float]]) -> Calibration:
+    """The extreme-value law of clean texts, from their lengths and passage sums.
+
+    Sums of chance passages fall off exponentially: their mean gives the rate, their number the
+    frequency. One passage of sum 1 is added, so that texts without any give a law as well.
+    """
+    found = [s for own in sums for s in own]
+    return Calibration(often=(len(found) + 1) / (sum(lengths) + 1), rate=(len(found) + 1) / (sum(found) + 1))
 
 
-def calibrate(sample: DataFrame, weights: dict[str, float], other: float) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from evidence to the probability of label 1."""
+def calibrate(sample: DataFrame, weights: dict[str, float], other: float) -> Calibration:
+    """The extreme-value law of the sample's clean documents, and the curve that tells its toxic ones
+    from them. Only lengths and passage sums of the bounded sample reach the driver."""
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            x = [_evidence(t, weights, other) for t in rows["text"]]
-            yield pd.DataFrame({"x": np.log1p(x), "y": rows["toxic"].astype(float)})
+            yield pd.DataFrame({"length": [len(t or "") for t in rows["text"]],
+                                "sums": [_sums(t, weights, other) for t in rows["text"]],
+                                "y": rows["toxic"].astype(float)})
 
-    rows = sample.mapInPandas(weigh, "x double, y double").toPandas()  # the bounded sample
+    rows = sample.mapInPandas(weigh, "length long, sums array<double>, y double").toPandas()
+    clean = rows[rows["y"] == 0]
+    fitted = fit_chance(clean["length"], clean["sums"])
     if rows["y"].nunique() < 2:
-        return 0.0, -5.0 if not len(rows) or rows["y"].iloc[0] == 0 else 5.0
-    x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
+        fitted.offset = -5.0 if not len(rows) or rows["y"].iloc[0] == 0 else 5.0
+        return fitted
+    x = np.array([fitted.evidence(n, s) for n, s in zip(rows["length"], rows["sums"], strict=True)])
+    y = rows["y"].to_numpy()
     at, w = np.stack([x, np.ones_like(x)]), np.zeros(2)
     weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for _ in range(25):
         p = 1 / (1 + np.exp(-w @ at))
         slope = at @ (weight * (y - p)) - 0.01 * w
         w = w + np.linalg.solve((at * (weight * p * (1 - p))) @ at.T + 0.01 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
+    fitted.slope, fitted.offset = map(float, w)
+    return fitted
 
 
 def score_toxicity(documents: DataFrame, sample: DataFrame) -> DataFrame:
@@ -176,14 +214,13 @@ def score_toxicity(documents: DataFrame, sample: DataFrame) -> DataFrame:
     ``toxic``). NULL and empty texts get the score of a text without any suspicious word; without
     labels of both kinds, all documents get the same score. Repeated rows score alike."""
     weights, other = word_weights(sample)
-    slope, offset = calibrate(sample, weights, other)
+    fitted = calibrate(sample, weights, other)
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            x = np.log1p([_evidence(t, shared.value, other) for t in rows["text"]])
-            yield pd.DataFrame({"doc_id": rows["doc_id"],
-                                "score": 1 / (1 + np.exp(-(slope * x + offset)))})
+            x = [fitted.evidence(len(t or ""), _sums(t, shared.value, other)) for t in rows["text"]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": fitted.score(np.array(x))})
 
     return documents.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
 

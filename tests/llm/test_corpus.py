@@ -147,6 +147,18 @@ def test_languages(spark, sf01, documents):
     assert all(0 <= r["score"] <= 1 for r in odd.values())
 
 
+def test_chance_law_is_that_of_clean_texts():
+    rng = np.random.default_rng(5)
+    lengths = rng.integers(100, 20_000, 3000)
+    sums = [rng.exponential(1 / 2.5, rng.poisson(0.0004 * n)) for n in lengths]
+    law = toxicity.fit_chance(lengths, sums)
+    assert abs(law.often / 0.0004 - 1) < 0.05 and abs(law.rate / 2.5 - 1) < 0.05
+    # As a text grows, the same passage says less; one that is high enough always counts.
+    assert law.evidence(100, [1.0]) > law.evidence(100_000, [1.0]) == 0 < law.evidence(100_000, [9.0])
+    assert law.evidence(0, []) == 0
+    assert toxicity.fit_chance([], []).rate == 1
+
+
 def test_toxicity(spark, sf01, data_dir):
     folder = f"{data_dir}/sf0.1"
     got = toxicity.document_toxicity(spark, folder).where("held_out").join(
