@@ -1,10 +1,12 @@
 import datetime as dt
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from compare import mismatches
 from martflow.functions import columns as C
-from martflow.plans import marts
+from martflow.plans import marts, reference_sql
 
 
 def _one(spark, expr, value, typ="string"):
@@ -98,3 +100,20 @@ def test_calendar_and_spine(spark):
     spine = marts.time_spine(spark, dt.date(2025, 1, 15))
     assert spine.agg(F.max("date_day")).first()[0] == dt.date(2026, 1, 15)
     assert marts.spine_end(dt.date(2025, 1, 15)) == dt.date(2026, 1, 15)
+
+
+def test_safe_cast_and_clock(spark):
+    assert _one(spark, lambda c: C.safe_cast(c, "int"), "7") == 7
+    assert _one(spark, lambda c: C.safe_cast(c, "int"), "seven") is None
+    assert [_one(spark, lambda c: C.safe_cast(c, "int", 0), v) for v in ("seven", None)] == [0, 0]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert abs(spark.range(1).select(C.utc_now()).first()[0] - now) < dt.timedelta(minutes=1)
+
+
+def test_every_calendar_column(spark):
+    con = duckdb.connect()
+    expected = con.execute(reference_sql.DIM_DATE_SQL)
+    names = [d[0] for d in expected.description]
+    days = marts.dim_date(spark, dt.date(2025, 1, 15))
+    assert sorted(days.columns) == sorted(names)
+    assert mismatches(days.select(*names).collect(), expected.fetchall()) == []
