@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from martflow import configure
 from martflow.operators import incremental
 from martflow.operators.changes import ChangeTable
 from martflow.plans import silver, staging
@@ -83,3 +84,16 @@ def test_interrupted_compaction_leaves_the_table_readable(spark):
     os.makedirs(f"{root}/v000002/_temporary")  # a version that was begun and never finished
     assert _rows(table.rows()) == [("1", "a", "s1")]
     assert table.compact() and table.stored().count() == 1
+
+
+def test_one_task_reads_a_bounded_part_of_a_file(spark):
+    """Larger parts make the memory of deduplication grow with the table; smaller ones are kept."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, used in (("128m", 32 << 20), ("16m", 16 << 20)):
+            spark.conf.set(name, size)
+            configure(spark)
+            assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == used
+    finally:
+        spark.conf.set(name, before)
