@@ -2,8 +2,9 @@
 
 Exchange clustering puts words into classes that follow each other predictably. A word's
 probability is that of its class after the class before, times the word's share of its class.
-Frequent words are numbered and shared with every task; counts of the rare ones stay in a table
-and are joined to the few places where they occur. All counts cover all training documents.
+Every training word has a class. Frequent words are numbered and shared with every task; counts and
+classes of the rare ones stay in a table and are joined to the few places where they occur. All
+counts cover all training documents.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ _LONGEST = 100  # bytes of a word that is shared with every task
 
 @dataclass
 class Sizes:
-    """Numbers of words: clustered against each other, given a class, numbered; and of classes."""
+    """Numbers of words: clustered against each other, given a class in one pass over the texts,
+    numbered; and of classes."""
 
     core: int = 1000
     classed: int = 30_000
@@ -71,30 +73,33 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 def _numbered(documents: DataFrame, words: list[bytes]) -> DataFrame:
     """Texts as word numbers from 1 on (``ids``, packed), 0 for a rare word, and the ``rare`` words
-    themselves with their counts."""
+    themselves with their places in the text."""
     shared = documents.sparkSession.sparkContext.broadcast(
         {w: i for i, w in enumerate(words, 1)})
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for rows in batches:
-            ids, rare, times = [], [], []
+            ids, rare, places = [], [], []
             for text in rows["text"]:
                 own = _words(text)
                 found = [known.get(w, 0) for w in own]
-                left = Counter(w for w, i in zip(own, found, strict=True) if not i)
+                left: dict[bytes, list[int]] = {}
+                for at, i in enumerate(found):
+                    if not i:
+                        left.setdefault(own[at], []).append(at)
                 ids.append(np.array(found, np.int32).tobytes())
                 rare.append(list(left))
-                times.append(list(left.values()))
+                places.append(list(left.values()))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "row": rows["row"],
                                 "training": rows["training"],
-                                "ids": ids, "rare": rare, "times": times})
+                                "ids": ids, "rare": rare, "places": places})
 
     # Stored with the numbers, the row id tells repeated rows apart from then on.
     return documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text",
                             "training").mapInPandas(
         number, "doc_id long, row long, training boolean, ids binary, rare array<binary>, "
-                "times array<long>")
+                "places array<array<int>>")
 
 
 def _pair_counts(training: DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -177,29 +182,108 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.ndarray:
     return label
 
 
-def word_classes(training: DataFrame, counts: np.ndarray, sizes: Sizes) -> np.ndarray:
-    """A class for each word number. Core words are clustered by exchange; the other classed words
-    join the class that best fits the classes before them. Last come a class for the rest and one
-    for the end of a text."""
+def word_classes(training: DataFrame, counts: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, ...]:
+    """A class for each word number, the class that each counts as before other words, and ``fit``.
+
+    Core words are clustered by exchange. Every other word joins the class that best fits the classes
+    before it: the one of the greatest sum of ``fit``, the log share of each class before, by class. Of
+    the words before, those outside of the core count as one class. Last come the classes of words that
+    aren't numbered, and of the end of a text.
+    """
     n, c = len(counts), sizes.classes
-    core, classed = min(sizes.core, n), min(sizes.classed, n)
+    core = min(sizes.core, n)
     classes = np.full(n + 2, c, np.int32)
     classes[-1] = c + 1
     if not core:
-        return classes
+        return classes, classes, np.zeros((c + 2, c))
     only_core = np.full(n + 2, -1, np.int32)
     only_core[1:core + 1] = np.arange(core)
     classes[1:core + 1] = exchange(_pair_counts(training, only_core, only_core), c)
-    if classed > core:
+    before, fit = classes.copy(), None
+    step = max(sizes.classed, core)
+    for first in range(0, n, step):
+        last = min(first + step, n)
         number = np.full(n + 2, -1, np.int32)
-        number[1:classed + 1] = np.arange(classed)
-        after = _pair_counts(training, classes, number)  # classes by words
-        members = np.eye(c)[classes[1:core + 1]]
-        follow = after[:, :core] @ members + 0.5
-        follow /= follow.sum(axis=0)  # the share of each class before, by class
-        fit = after[:, core:].T @ np.log(follow[:len(after)])
-        classes[core + 1:classed + 1] = fit.argmax(axis=1)
-    return classes
+        number[first + 1:last + 1] = np.arange(last - first)
+        after = _pair_counts(training, before, number)  # classes by words
+        if fit is None:
+            follow = after[:, :core] @ np.eye(c)[classes[1:core + 1]] + 0.5
+            fit = np.log(follow / follow.sum(axis=0))
+            after, first = after[:, core:], core
+        classes[first + 1:last + 1] = (after.T @ fit).argmax(axis=1)
+    return classes, before, fit
+
+
+def rare_word_classes(training: DataFrame, before: np.ndarray, fit: np.ndarray) -> DataFrame:
+    """``word``, count ``n`` and ``class`` of every training word without a number, by the rule of
+    ``word_classes``. At most one row for each class before is gathered for a word."""
+    shared = training.sparkSession.sparkContext.broadcast((before, fit))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_word = shared.value[0]
+        for rows in batches:
+            seen: Counter[tuple[bytes, int]] = Counter()
+            for packed, rare, places in zip(rows["ids"], rows["rare"], rows["places"], strict=True):
+                if len(rare):
+                    ids = np.frombuffer(packed, np.int32)
+                    own = of_word[np.concatenate(([len(of_word) - 1], ids[:-1]))].tolist()
+                    seen.update((w, own[i]) for w, at in zip(rare, places, strict=True) for i in at)
+            yield pd.DataFrame([(w, b, n) for (w, b), n in seen.items()], columns=["word", "before", "n"])
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_class = shared.value[1]
+        for rows in batches:
+            if len(rows):
+                starts = np.concatenate(([0], np.cumsum(rows["before"].str.len())[:-1])).astype(np.int64)
+                times = np.concatenate(rows["times"].to_list())
+                fits = np.add.reduceat(
+                    of_class[np.concatenate(rows["before"].to_list())] * times[:, None], starts)
+                yield pd.DataFrame({"word": rows["word"], "n": np.add.reduceat(times, starts),
+                                    "class": fits.argmax(axis=1)})
+
+    return (training.select("ids", "rare", "places").mapInPandas(count, "word binary, before int, n long")
+            .repartition("word").groupBy("word", "before").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("before", "n"))).alias("seen"))
+            .select("word", F.col("seen.before").alias("before"), F.col("seen.n").alias("times"))
+            .mapInPandas(choose, "word binary, n long, class int"))
+
+
+def _classed_texts(numbered: DataFrame, rare_words: DataFrame, classes: np.ndarray,
+                   share: np.ndarray) -> DataFrame:
+    """Texts as classes (``ids``, packed), with ``n_tokens``, ``n_known`` and the sum ``share`` of their
+    words' and end's log counts. Words unknown to the training have the class of number 0."""
+    shared = numbered.sparkSession.sparkContext.broadcast((classes, share))
+    rare = numbered.select("row", F.explode(F.arrays_zip("rare", "places")).alias("r")).select(
+        "row", F.col("r.rare").alias("word"), F.col("r.places").alias("places"))
+    times = F.size("places")
+    found = rare.join(rare_words, "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
+        F.sum(times * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
+        F.collect_list(F.when(F.col("n") > 0, F.struct("class", "places"))).alias("found"))
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_word, word_share = shared.value
+        for rows in batches:
+            out = []
+            for packed, classed, places in zip(rows["ids"], rows["class"], rows["places"], strict=True):
+                ids = np.frombuffer(packed, np.int32)
+                own = of_word[ids]
+                if classed is not None and len(classed):
+                    own[np.concatenate(places)] = np.repeat(classed, [len(at) for at in places])
+                out.append((own.tobytes(), len(ids) + 1, int(np.count_nonzero(ids)),
+                            word_share[ids].sum() + word_share[-1]))
+            made = pd.DataFrame(out, columns=["ids", "n_tokens", "n_known", "share"])
+            yield rows[["doc_id", "training", "more_known", "more"]].reset_index(drop=True).join(made)
+
+    texts = numbered.select("doc_id", "row", "training", "ids").join(found, "row", "left").select(
+        "doc_id", "training", "ids", F.col("found.class").alias("class"),
+        F.col("found.places").alias("places"), F.coalesce("more_known", F.lit(0)).alias("more_known"),
+        F.coalesce("more", F.lit(0.0)).alias("more"))
+    return texts.mapInPandas(
+        fill, "doc_id long, training boolean, more_known long, more double, ids binary, n_tokens long, "
+              "n_known long, share double").select(
+        "doc_id", "training", "ids", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
+        (F.col("share") + F.col("more")).alias("share"))
 
 
 def score_texts(documents: DataFrame, sizes: Sizes | None = None) -> DataFrame:
@@ -222,51 +306,43 @@ def score_texts(documents: DataFrame, sizes: Sizes | None = None) -> DataFrame:
                               new_work_dir(spark, "numbered-texts"))
     training = numbered.where("training")
     word_n = np.array([n for _, n in frequent], np.float64)
-    classes = word_classes(training, word_n, sizes)
-    follow = _pair_counts(training, classes, classes) + 0.1
-    follow = np.log10(follow / follow.sum(axis=1, keepdims=True))
+    classes, before, fit = word_classes(training, word_n, sizes)
+    rare_words = tables.replace(rare_word_classes(training, before, fit),
+                                new_work_dir(spark, "rare-words"))
 
     # Counts by word number: rare words have none here, the end of a text comes last.
     n = np.concatenate(([0], word_n, [ends]))
-    class_words = np.bincount(classes[1:], minlength=len(follow)).astype(float)
-    class_n = np.bincount(classes[1:], n[1:], minlength=len(follow))
-    class_words[classes[0]] += distinct - len(frequent) - (ends > 0)
-    class_n[classes[0]] += tokens - n.sum()
-    class_room = np.log10(class_n + 0.5 * (class_words + 1))
-    room = float(np.log10(tokens + 0.5 * (distinct + 1)))
     share = np.log10(n + 0.5)
-    share[0] = 0.0  # added from the table of counts
-    shared = spark.sparkContext.broadcast((classes, follow, share, share - class_room[classes]))
+    share[0] = 0.0  # added from the table of rare words
+    texts = tables.replace(_classed_texts(numbered, rare_words, classes, share),
+                           new_work_dir(spark, "classed-texts"))
+    every, unseen = np.arange(sizes.classes + 2), sizes.classes
+    follow = _pair_counts(texts.where("training"), every, every) + 0.1
+    follow[unseen] = follow.sum(axis=0)  # what comes after unseen words is what comes after any
+    follow = np.log10(follow / follow.sum(axis=1, keepdims=True))
+    class_words = np.bincount(classes[1:], minlength=len(every)).astype(float)
+    class_n = np.bincount(classes[1:], n[1:], minlength=len(every))
+    for row in rare_words.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+        class_words[row["class"]] += row["words"]
+        class_n[row["class"]] += row["n"]
+    room = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    shared = spark.sparkContext.broadcast((follow, np.log10(class_n + 0.5 * (class_words + 1))))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of_word, follows, word_share, in_class = shared.value
-        end = np.array([len(of_word) - 1], np.int32)
+        follows, class_room = shared.value
+        end = np.array([len(follows) - 1], np.int32)
         for rows in batches:
-            out = []
-            for packed in rows["ids"]:
-                ids = np.concatenate((end, np.frombuffer(packed, np.int32), end))
-                own = of_word[ids]
-                ids = ids[1:]
-                out.append((len(ids), int(np.count_nonzero(ids[:-1])) + (ends > 0),
-                            word_share[ids].sum() - room * len(ids),
-                            follows[own[:-1], own[1:]].sum() + in_class[ids].sum()))
-            made = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
-            yield rows[["doc_id", "row", "training"]].reset_index(drop=True).join(made)
-
-    scored = numbered.select("doc_id", "row", "training", "ids").mapInPandas(
-        score, "doc_id long, row long, training boolean, n_tokens long, n_known long, base_score double, "
-               "score double")
-    rare = numbered.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
-    found = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(found, "row", "left").select(
-        "doc_id", "training", "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+            own = [np.concatenate((end, np.frombuffer(packed, np.int32), end)) for packed in rows["ids"]]
+            rows["score"] = rows["share"] + [
+                follows[ids[:-1], ids[1:]].sum() - class_room[ids[1:]].sum() for ids in own]
+            yield rows.drop(columns="ids")
+
+    scored = texts.mapInPandas(score, "doc_id long, training boolean, n_tokens long, n_known long, "
+                                      "share double, score double")
+    return scored.select(
+        "doc_id", "training", "n_tokens", (F.col("n_known") + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        (F.col("share") - F.col("n_tokens") * room).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,6 +127,25 @@ def test_unigram_scores_and_held_out_gain(documents):
     assert sum(got[d]["score"] for d in held_out) > sum(got[d]["base_score"] for d in held_out)
 
 
+def test_every_word_has_the_class_that_fits_its_neighbours(spark):
+    # Made up for the test: a1 to a9 follow "x" and b1 to b9 follow "y", each of them twice.
+    texts = [f"x a{i} y b{i} x a0 y b0" for i in range(1, 10)] * 2 + ["x a0 y b0"] * 20
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, training boolean")
+    for numbered in (4, 22):  # with the rare words in a table, and with a number for each
+        sizes = class_model.Sizes(core=4, classed=6, numbered=numbered, classes=4)
+        counts = class_model.word_counts(docs)
+        words = [w for w, _ in class_model.frequent_words(counts, numbered)]
+        rows = class_model._numbered(docs, words)
+        classes, before, fit = class_model.word_classes(rows, np.ones(len(words)), sizes)
+        of = {w.decode(): int(c) for w, c in zip(words, classes[1:-1], strict=True)}
+        of |= {bytes(r["word"]).decode(): r["class"]
+               for r in class_model.rare_word_classes(rows, before, fit).collect()}
+        assert len(of) == 22 and max(of.values()) < 4
+        assert {of[f"a{i}"] for i in range(10)} == {of["a0"]} != {of["b0"]}
+        assert {of[f"b{i}"] for i in range(10)} == {of["b0"]}
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((10, 10))
     pairs[np.ix_(range(0, 10, 2), range(1, 10, 2))] = 5
