@@ -73,6 +73,20 @@ def test_daily_revenue_stream_equals_batch(spark):
     assert got == want
 
 
+def test_daily_revenue_state_is_narrow_and_replays(spark):
+    folder, work = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("src-", "rev-"))
+    _files(spark, folder, BATCHES)
+    totals = []
+    for checkpoint in ("ck", "lost"):  # without its checkpoint the stream hands over every batch again
+        feeds.daily_revenue_stream(spark, _stream(spark, folder), f"{work}/orders", f"{work}/daily",
+                                   f"{work}/{checkpoint}")
+        totals.append(sorted(map(str, feeds.daily_revenue(spark, f"{work}/daily").collect())))
+    assert totals[0] == totals[1]
+    state = spark.read.parquet(f"{work}/orders/data")
+    assert state.count() == state.select("order_key").distinct().count()
+    assert not {"order_sk", "region", "quantity", "unit_price"} & set(state.columns)
+
+
 def test_ingest_stream_once_per_file(spark):
     folder = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="ing-", dir="/tmp")
