@@ -9,6 +9,7 @@ counts cover all training documents.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,6 +42,16 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def _pack(ids: np.ndarray) -> bytes:
+    """Numbers of one text, compressed byte by byte of their width: most are small."""
+    return zlib.compress(ids.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word`` (UTF-8 bytes) and its count ``n`` over all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,34 +83,27 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 
 def _numbered(documents: DataFrame, words: list[bytes]) -> DataFrame:
-    """Texts as word numbers from 1 on (``ids``, packed), 0 for a rare word, and the ``rare`` words
-    themselves with their places in the text."""
+    """Texts as word numbers (``ids``, packed) and the ``rare`` words without one. Numbers count from 1
+    on; -1 stands for the first word of ``rare``, -2 for the second and so on."""
     shared = documents.sparkSession.sparkContext.broadcast(
         {w: i for i, w in enumerate(words, 1)})
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for rows in batches:
-            ids, rare, places = [], [], []
+            ids, rare = [], []
             for text in rows["text"]:
-                own = _words(text)
-                found = [known.get(w, 0) for w in own]
-                left: dict[bytes, list[int]] = {}
-                for at, i in enumerate(found):
-                    if not i:
-                        left.setdefault(own[at], []).append(at)
-                ids.append(np.array(found, np.int32).tobytes())
+                left: dict[bytes, int] = {}
+                found = [known.get(w) or left.setdefault(w, -1 - len(left)) for w in _words(text)]
+                ids.append(_pack(np.array(found, np.int32)))
                 rare.append(list(left))
-                places.append(list(left.values()))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "row": rows["row"],
-                                "training": rows["training"],
-                                "ids": ids, "rare": rare, "places": places})
+                                "training": rows["training"], "ids": ids, "rare": rare})
 
     # Stored with the numbers, the row id tells repeated rows apart from then on.
     return documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text",
                             "training").mapInPandas(
-        number, "doc_id long, row long, training boolean, ids binary, rare array<binary>, "
-                "places array<array<int>>")
+        number, "doc_id long, row long, training boolean, ids binary, rare array<binary>")
 
 
 def _pair_counts(training: DataFrame, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -115,9 +119,9 @@ def _pair_counts(training: DataFrame, left: np.ndarray, right: np.ndarray) -> np
         before, after = shared.value
         total = np.zeros(rows_n * columns, np.int64)
         for rows in batches:
-            texts = [np.frombuffer(x, np.int32) for x in rows["ids"]]
+            texts = [_unpack(x) for x in rows["ids"]]
             end = np.array([len(before) - 1], np.int32)
-            ids = np.concatenate([end, *(part for x in texts for part in (x, end))])
+            ids = np.maximum(np.concatenate([end, *(part for x in texts for part in (x, end))]), 0)
             a, b = before[ids[:-1]], after[ids[1:]]
             fits = (a >= 0) & (b >= 0)
             total += np.bincount(a[fits].astype(np.int64) * columns + b[fits],
@@ -223,11 +227,12 @@ def rare_word_classes(training: DataFrame, before: np.ndarray, fit: np.ndarray)
         of_word = shared.value[0]
         for rows in batches:
             seen: Counter[tuple[bytes, int]] = Counter()
-            for packed, rare, places in zip(rows["ids"], rows["rare"], rows["places"], strict=True):
+            for packed, rare in zip(rows["ids"], rows["rare"], strict=True):
                 if len(rare):
-                    ids = np.frombuffer(packed, np.int32)
-                    own = of_word[np.concatenate(([len(of_word) - 1], ids[:-1]))].tolist()
-                    seen.update((w, own[i]) for w, at in zip(rare, places, strict=True) for i in at)
+                    ids = _unpack(packed)
+                    at = np.flatnonzero(ids < 0)
+                    own = of_word[np.concatenate(([len(of_word) - 1], np.maximum(ids[:-1], 0)))[at]]
+                    seen.update(zip((rare[-1 - i] for i in ids[at].tolist()), own.tolist(), strict=True))
             yield pd.DataFrame([(w, b, n) for (w, b), n in seen.items()], columns=["word", "before", "n"])
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,7 +246,7 @@ def rare_word_classes(training: DataFrame, before: np.ndarray, fit: np.ndarray)
                 yield pd.DataFrame({"word": rows["word"], "n": np.add.reduceat(times, starts),
                                     "class": fits.argmax(axis=1)})
 
-    return (training.select("ids", "rare", "places").mapInPandas(count, "word binary, before int, n long")
+    return (training.select("ids", "rare").mapInPandas(count, "word binary, before int, n long")
             .repartition("word").groupBy("word", "before").agg(F.sum("n").alias("n"))
             .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("before", "n"))).alias("seen"))
             .select("word", F.col("seen.before").alias("before"), F.col("seen.n").alias("times"))
@@ -253,37 +258,32 @@ def _classed_texts(numbered: DataFrame, rare_words: DataFrame, classes: np.ndarr
     """Texts as classes (``ids``, packed), with ``n_tokens``, ``n_known`` and the sum ``share`` of their
     words' and end's log counts. Words unknown to the training have the class of number 0."""
     shared = numbered.sparkSession.sparkContext.broadcast((classes, share))
-    rare = numbered.select("row", F.explode(F.arrays_zip("rare", "places")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.places").alias("places"))
-    times = F.size("places")
-    found = rare.join(rare_words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("more_known"),
-        F.sum(times * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
-        F.collect_list(F.when(F.col("n") > 0, F.struct("class", "places"))).alias("found"))
+    found = numbered.select("row", F.posexplode("rare").alias("at", "word")).join(rare_words, "word").groupBy(
+        "row").agg(F.collect_list(F.struct("at", "class", "n")).alias("found"))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word, word_share = shared.value
         for rows in batches:
             out = []
-            for packed, classed, places in zip(rows["ids"], rows["class"], rows["places"], strict=True):
-                ids = np.frombuffer(packed, np.int32)
-                own = of_word[ids]
-                if classed is not None and len(classed):
-                    own[np.concatenate(places)] = np.repeat(classed, [len(at) for at in places])
-                out.append((own.tobytes(), len(ids) + 1, int(np.count_nonzero(ids)),
-                            word_share[ids].sum() + word_share[-1]))
+            for packed, at, of_rare, n in zip(rows["ids"], rows["at"], rows["class"], rows["n"], strict=True):
+                ids = _unpack(packed)
+                numbers, rare = np.maximum(ids, 0), -1 - ids[ids < 0]
+                own, times = of_word[numbers], np.zeros(rare.max(initial=-1) + 1)
+                if at is not None:
+                    times[at] = n
+                    rare_class = np.full(len(times), of_word[0])
+                    rare_class[at] = of_rare
+                    own[ids < 0] = rare_class[rare]
+                known = len(ids) - len(rare) + int(np.count_nonzero(times[rare]))
+                out.append((_pack(own), len(ids) + 1, known, word_share[numbers].sum()
+                            + np.log10(times[rare] + 0.5).sum() + word_share[-1]))
             made = pd.DataFrame(out, columns=["ids", "n_tokens", "n_known", "share"])
-            yield rows[["doc_id", "training", "more_known", "more"]].reset_index(drop=True).join(made)
+            yield rows[["doc_id", "training"]].reset_index(drop=True).join(made)
 
     texts = numbered.select("doc_id", "row", "training", "ids").join(found, "row", "left").select(
-        "doc_id", "training", "ids", F.col("found.class").alias("class"),
-        F.col("found.places").alias("places"), F.coalesce("more_known", F.lit(0)).alias("more_known"),
-        F.coalesce("more", F.lit(0.0)).alias("more"))
-    return texts.mapInPandas(
-        fill, "doc_id long, training boolean, more_known long, more double, ids binary, n_tokens long, "
-              "n_known long, share double").select(
-        "doc_id", "training", "ids", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
-        (F.col("share") + F.col("more")).alias("share"))
+        "doc_id", "training", "ids", *[F.col(f"found.{c}").alias(c) for c in ("at", "class", "n")])
+    return texts.mapInPandas(fill, "doc_id long, training boolean, ids binary, n_tokens long, n_known long, "
+                                   "share double")
 
 
 def score_texts(documents: DataFrame, sizes: Sizes | None = None) -> DataFrame:
@@ -332,7 +332,7 @@ def score_texts(documents: DataFrame, sizes: Sizes | None = None) -> DataFrame:
         follows, class_room = shared.value
         end = np.array([len(follows) - 1], np.int32)
         for rows in batches:
-            own = [np.concatenate((end, np.frombuffer(packed, np.int32), end)) for packed in rows["ids"]]
+            own = [np.concatenate((end, _unpack(packed), end)) for packed in rows["ids"]]
             rows["score"] = rows["share"] + [
                 follows[ids[:-1], ids[1:]].sum() - class_room[ids[1:]].sum() for ids in own]
             yield rows.drop(columns="ids")

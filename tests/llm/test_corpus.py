@@ -146,6 +146,16 @@ def test_every_word_has_the_class_that_fits_its_neighbours(spark):
         assert {of[f"b{i}"] for i in range(10)} == {of["b0"]}
 
 
+def test_texts_hold_each_rare_word_once(spark):
+    docs = spark.createDataFrame([(1, "a x b X a y x", True), (2, None, False)],
+                                 "doc_id long, text string, training boolean")
+    row, empty = class_model._numbered(docs, [b"a", b"b"]).orderBy("doc_id").collect()
+    assert class_model._unpack(row["ids"]).tolist() == [1, -1, 2, -1, 1, -2, -1]
+    assert [bytes(w) for w in row["rare"]] == [b"x", b"y"]
+    assert (len(class_model._unpack(empty["ids"])), empty["rare"]) == (0, [])
+    assert set(row.asDict()) == {"doc_id", "row", "training", "ids", "rare"}
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((10, 10))
     pairs[np.ix_(range(0, 10, 2), range(1, 10, 2))] = 5
