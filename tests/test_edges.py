@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martflow import jobs
 from martflow.functions import aggregates
 from martflow.functions.columns import strict_double, strict_int, time_literal
+from martflow.session import configure
 from martflow.sources import files
 
 
@@ -64,3 +65,12 @@ def test_export_keeps_outer_spaces(spark, tmp_path):
     df = spark.createDataFrame([(" a ", "b "), ("c", None)], "x string, y string")
     written = files.export_csv(df, str(tmp_path), "t", "2025-01-15", sort_by=["x", "y"])
     assert sorted(files.read_export(spark, written, df.schema).collect()) == [(" a ", "b "), ("c", None)]
+
+
+def test_shuffles_start_with_partitions_small_enough_to_merge(spark):
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for partitions, expected in (("8", "200"), ("500", None)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        configure(session)
+        assert session.conf.get(first, None) == expected
